@@ -160,3 +160,29 @@ def wide_result(long: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("caltrans_district").orderBy("n_trips", "name", "source_name")
     return lists.withColumn("position", F.row_number().over(w)).select(*PROFILE_COLUMNS)
+
+
+def daily_operator_totals(trip_hours: DataFrame, names: DataFrame) -> DataFrame:
+    """Per (service_date, name): arrivals with a known hour, distinct trips, first and last hour."""
+    named = attach_names(trip_hours, names)
+    hour = F.col("arrival_hour")
+    per_trip = named.groupBy("service_date", "name", "trip_id").agg(
+        F.sum(F.when(hour.isNotNull(), F.col("n_arrivals")).otherwise(F.lit(0))).alias("a"),
+        F.min(hour).alias("lo"),
+        F.max(hour).alias("hi"),
+    )
+    return per_trip.groupBy("service_date", "name").agg(
+        F.sum("a").cast("bigint").alias("n_arrivals"),
+        F.count(F.lit(1)).cast("bigint").alias("n_trips"),
+        F.min("lo").cast("int").alias("first_hour"),
+        F.max("hi").cast("int").alias("last_hour"),
+    )
+
+
+def daily_operator_profiles(dense: DataFrame) -> DataFrame:
+    """Per (service_date, name): the day's grid hours ascending, matching arrivals, and total."""
+    return dense.groupBy("service_date", "name").agg(
+        ordered_list(F.col("arrival_hour").cast("int"), "arrival_hour").alias("hours"),
+        ordered_list("n_arrivals", "arrival_hour").alias("arrivals"),
+        F.sum("n_arrivals").cast("bigint").alias("total"),
+    )

@@ -19,14 +19,20 @@ PERIOD = "service_date BETWEEN DATE '{start}' AND DATE '{end}'"
 
 CLEAN_NAME = f"regexp_replace(replace(%s, 'Schedule', ''), '{OUTER_WHITE_SPACE}', '', 'g')"
 
-# Named stop times, daily counts, the dense daily grid, day-type totals, trip totals
-# and the crosswalk, as common table expressions shared by the queries below.
-ARRIVAL_CTES = f"""
+
+def arrival_ctes(source: str = "stop_times") -> str:
+    """Common table expressions shared by the queries below: named stop times (from
+    ``source``), daily counts, the dense daily grid, day-type totals, trip totals, the
+    crosswalk, the long result and the wide result."""
+    return _ARRIVAL_CTES.replace("{source}", source)
+
+
+_ARRIVAL_CTES = f"""
 names AS (
   SELECT DISTINCT service_date, feed_key, name FROM trips
   WHERE name IS NOT NULL AND {PERIOD}),
 named AS (
-  SELECT s.*, n.name FROM stop_times s JOIN names n
+  SELECT s.*, n.name FROM {{source}} s JOIN names n
     ON s.service_date = n.service_date AND s.feed_key IS NOT DISTINCT FROM n.feed_key
   WHERE s.{PERIOD}),
 counts AS (
@@ -87,6 +93,8 @@ profiles AS (
   FROM wide)
 """
 
+ARRIVAL_CTES = arrival_ctes()
+
 
 def _with(select: str) -> str:
     return "WITH " + ARRIVAL_CTES.strip() + "\n" + select.strip() + "\n"
