@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from headway.functions.calendar import WEEKDAY, WEEKEND, day_type
 from headway.functions.names import clean_operator_name
 from headway.operators.naming import attach_names
-from headway.operators.reshape import densify_zero_fill, key_grid, ordered_list
+from headway.operators.reshape import key_grid, ordered_list
 
 TINYINT_MIN, TINYINT_MAX = -128, 127
 
@@ -59,22 +59,29 @@ def daily_hourly_arrivals(counts: DataFrame, full_day: bool = False) -> DataFram
 
     With ``full_day`` the hours 0-23 join each day's observed hours, so every name
     with groups that day has at least 24 rows.
+
+    One shuffle: the observed groups (operators x hours per day, already aggregated)
+    are hash-partitioned by service_date; the per-operator hour maps and the day's
+    hour set (a window over the same partitioning) then need no further exchange,
+    and the grid is produced by exploding the day's hours against each map. The
+    stop-time table is therefore scanned once for the whole grid.
     """
-    within = ["service_date"]
-    names = counts.select("service_date", "name").distinct()
-    hours = counts.select("service_date", "arrival_hour").distinct()
+    per_name = (
+        counts.repartition("service_date")
+        .groupBy("service_date", "name")
+        .agg(F.map_from_entries(F.collect_list(F.struct("arrival_hour", "n_arrivals"))).alias("m"))
+    )
+    by_day = Window.partitionBy("service_date")
+    day_hours = F.array_distinct(F.flatten(F.collect_list(F.map_keys("m")).over(by_day)))
     if full_day:
-        fixed = names.select("service_date").distinct().select(
-            "service_date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("arrival_hour")
-        )
-        hours = hours.union(fixed).distinct()
-    grid = names.join(hours, within, "inner")
-    dense = densify_zero_fill(counts, ["name", "arrival_hour"], ["n_arrivals"], within, grid=grid)
-    return dense.select(
+        day_hours = F.array_union(day_hours, F.sequence(F.lit(0), F.lit(23)))
+    with_hours = per_name.withColumn("day_hours", day_hours)
+    grid = with_hours.select("service_date", "name", "m", F.explode("day_hours").alias("arrival_hour"))
+    return grid.select(
         "service_date",
         "name",
         narrow_hour("arrival_hour").alias("arrival_hour"),
-        F.col("n_arrivals").cast("bigint").alias("n_arrivals"),
+        F.coalesce(F.col("m")[F.col("arrival_hour")], F.lit(0)).cast("bigint").alias("n_arrivals"),
     )
 
 

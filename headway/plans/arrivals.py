@@ -20,9 +20,11 @@ from headway.sources.tables import DEFAULT_WEEK, FULL_SPAN, Period, TransitTable
 class ArrivalPlan:
     """The shared pieces of the arrival jobs for one data set and period.
 
-    ``stop_times`` may be replaced (for example by revised stop times); the stop-time
-    table is scanned once and reduced to a trip-hour rollup that feeds both the
-    arrival counts and the trip totals.
+    ``stop_times`` may be replaced (for example by revised stop times). Arrival counts
+    and trip totals each start from the narrowest rollup they need: (date, feed,
+    hour) for arrivals and (date, feed, trip) for trips. The two scans read disjoint
+    columns (Parquet reads only those), so together they cost about one scan, and
+    each shuffle carries only its own rollup.
     """
 
     def __init__(self, spark: SparkSession, base: str, period: Period, stop_times: DataFrame | None = None):
@@ -40,13 +42,14 @@ class ArrivalPlan:
         return self._rollup
 
     def counts(self) -> DataFrame:
-        return A.daily_arrival_counts(self.rollup, self.names)
+        return A.daily_arrival_counts(feed_hour_rollup(self.stop_times), self.names)
 
     def dense(self, full_day: bool = False) -> DataFrame:
         return A.daily_hourly_arrivals(self.counts(), full_day=full_day)
 
     def daily_trips(self) -> DataFrame:
-        return A.distinct_daily_trips(self.rollup, self.names)
+        trips = stop_time_rollup(self.stop_times, ["service_date", "feed_key", "trip_id"])
+        return A.distinct_daily_trips(trips, self.names)
 
     def trip_totals(self) -> DataFrame:
         return A.operator_trip_totals(self.daily_trips())

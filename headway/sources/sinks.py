@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 def sink_daily_partitions(df: DataFrame, path: str, by: tuple[str, ...] = ("service_date",)) -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it contains.
 
-    No shuffle is added: Spark's writer sorts each task's rows by the partition
-    columns and keeps one file open at a time, and daily snapshots arrive clustered
-    by date, so each task writes few folders. A hot feed-day stays spread over the
-    tasks that read it instead of landing on one.
+    Rows are rebalanced on the partition columns first (Spark's ``rebalance`` hint):
+    adaptive execution then merges small write partitions, so each folder gets few
+    files, and splits an oversized one (a hot feed-day) over several tasks, so no
+    single task writes it alone.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .parquet(path)
