@@ -8,10 +8,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped to every task instead of shuffled.
-# The feed and name dimensions hold one row per feed-day, a few thousand even for a
-# whole state's month of schedules, far below this bound.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension shipped to every task instead of shuffled, in estimated bytes of
+# column data. The feed and name dimensions hold one row per feed-day and name, a few
+# thousand rows even for a whole state's month of schedules, far below this bound;
+# stray long names are counted at their real length.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], null_safe: tuple[str, ...] = ()) -> Column:
@@ -23,17 +24,32 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], null_safe:
     return reduce(lambda a, b: a & b, conds)
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Return ``dim`` marked for broadcast if it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> Column:
+    """Aggregate expression: the summed byte size of ``df``'s column values.
 
-    The check runs a bounded count (it stops after ``max_rows + 1`` rows) on the
-    persisted dimension, so the dimension is computed once for both the check and the
-    join. Above the bound the dimension is returned unmarked and the join falls back
-    to a shuffle join. A lost cached block is recomputed from its lineage.
+    Strings count their UTF-8 length, other columns 8 bytes a value, and each row
+    16 bytes of overhead.
+    """
+    sizes = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if f.dataType.typeName() == "string" else F.lit(8)
+        for f in df.schema.fields
+    ]
+    per_row = reduce(lambda a, b: a + b, sizes, F.lit(16))
+    return F.coalesce(F.sum(per_row.cast("bigint")), F.lit(0))
+
+
+def broadcast_if_small(dim: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Return ``dim`` marked for broadcast if its data measures at most ``max_bytes``.
+
+    The size is measured on the persisted dimension, so it is computed once for both
+    the check and the join. Above the bound the dimension is returned unmarked and
+    the join falls back to a shuffle join (which adaptive execution may still turn
+    into a broadcast from the runtime size). A lost cached block is recomputed from
+    its lineage.
     """
     dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    size = dim.agg(estimated_bytes(dim).alias("b")).first()["b"]
+    return F.broadcast(dim) if size <= max_bytes else dim
 
 
 def join_null_safe(
