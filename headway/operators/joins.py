@@ -15,15 +15,6 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], null_safe: tuple[str, ...] = ()) -> Column:
-    """Equality on ``keys``; the keys in ``null_safe`` also match NULL to NULL."""
-    conds = [
-        left[k].eqNullSafe(right[k]) if k in null_safe else left[k] == right[k]
-        for k in keys
-    ]
-    return reduce(lambda a, b: a & b, conds)
-
-
 def estimated_bytes(df: DataFrame) -> Column:
     """Aggregate expression: the summed byte size of ``df``'s column values.
 
@@ -59,10 +50,18 @@ def join_null_safe(
     how: str = "inner",
     null_safe: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Join on ``keys`` and keep one copy of each key column (the left one)."""
-    cond = null_safe_on(left, right, keys, null_safe)
-    joined = left.join(right, cond, how)
+    """Join on ``keys`` and keep one copy of each key column (the left one).
+
+    Both sides are aliased first, so a side derived from the other (a self-join)
+    resolves without ambiguity.
+    """
+    l, r = left.alias("_l"), right.alias("_r")
+    conds = [
+        F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) if k in null_safe else F.col(f"_l.{k}") == F.col(f"_r.{k}")
+        for k in keys
+    ]
+    joined = l.join(r, reduce(lambda a, b: a & b, conds), how)
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return joined
-    keep = [left[c] for c in left.columns] + [right[c] for c in right.columns if c not in keys]
+    keep = [F.col(f"_l.`{c}`") for c in left.columns] + [F.col(f"_r.`{c}`") for c in right.columns if c not in keys]
     return joined.select(*keep)

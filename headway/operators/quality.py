@@ -6,6 +6,8 @@ A feed-day is a (service_date, feed_key) pair; a NULL feed_key forms its own fee
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,34 +105,56 @@ def feeds_with_several_names(feed_names: DataFrame) -> DataFrame:
     )
 
 
-def _seconds(t: Column) -> Column:
-    parts = F.split(t, ":")
-    return (
-        parts[0].try_cast("bigint") * 3600 + parts[1].try_cast("bigint") * 60 + parts[2].try_cast("bigint")
-    )
+def _hours(t: Column) -> Column:
+    """Hour part of a time already matching TIME_PATTERN (NULL beyond the bigint range)."""
+    return F.substring_index(t, ":", 1).try_cast("bigint")
+
+
+def _earlier(a: Column, b: Column) -> Column:
+    """Whether valid time ``a`` is earlier than valid time ``b``.
+
+    Hours compare as numbers (they may run past 24 and have any number of digits);
+    the fixed-width 'MM:SS' tails compare as text.
+    """
+    ha, hb = _hours(a), _hours(b)
+    return (ha < hb) | ((ha == hb) & (F.right(a, F.lit(5)) < F.right(b, F.lit(5))))
 
 
-def failed_checks(df: DataFrame) -> Column:
-    """The names of the validation checks a stop-time row fails, as an array."""
+def check_conditions() -> dict[str, Column]:
+    """Each validation check as a boolean column, NULL counting as passed."""
     arr, dep, hour = F.col("arrival_time"), F.col("departure_time"), F.col("arrival_hour")
     arr_ok, dep_ok = arr.rlike(TIME_PATTERN), dep.rlike(TIME_PATTERN)
-    hour_part = F.regexp_extract(arr, r"^([0-9]+):", 1).try_cast("int")
+    # A valid time's hour is its digits before the first colon; other text goes
+    # through the full pattern.
+    hour_part = F.when(arr_ok, _hours(arr).try_cast("int")).otherwise(
+        F.regexp_extract(arr, r"^([0-9]+):", 1).try_cast("int")
+    )
     conds = {
         "time_format": (arr.isNotNull() & ~arr_ok) | (dep.isNotNull() & ~dep_ok),
         "hour_mismatch": (hour.isNull() != arr.isNull())
         | (hour.isNotNull() & arr.isNotNull() & ~hour_part.eqNullSafe(hour)),
         "hour_range": (hour < 0) | (hour > 127),
-        "departure_before_arrival": arr_ok & dep_ok & (_seconds(dep) < _seconds(arr)),
+        "departure_before_arrival": arr_ok & dep_ok & _earlier(dep, arr),
         "null_feed": F.col("feed_key").isNull(),
         "null_sequence": F.col("stop_sequence").isNull(),
     }
-    flags = [F.when(F.coalesce(conds[name], F.lit(False)), F.lit(name)) for name in CHECKS]
-    return F.filter(F.array(*flags), lambda x: x.isNotNull())
+    return {name: F.coalesce(conds[name], F.lit(False)) for name in CHECKS}
+
+
+def failed_checks(conds: dict[str, Column]) -> Column:
+    """The names of the checks a row fails, in check order, as an array."""
+    return F.array_remove(F.array(*[F.when(conds[n], F.lit(n)).otherwise(F.lit("")) for n in CHECKS]), "")
 
 
 def quarantine_invalid(stop_times: DataFrame) -> DataFrame:
-    """Stop-time rows failing any check, with their failed checks."""
-    return stop_times.withColumn("failed_checks", failed_checks(stop_times)).where(F.size("failed_checks") > 0)
+    """Stop-time rows failing any check, with their failed checks.
+
+    The row filter is a plain boolean expression inside generated code; the list of
+    failed checks is built only for the few rows that fail.
+    """
+    conds = check_conditions()
+    any_failed = reduce(lambda a, b: a | b, conds.values())
+    return stop_times.where(any_failed).withColumn("failed_checks", failed_checks(conds))
 
 
 def check_summary(quarantined: DataFrame) -> DataFrame:

@@ -22,16 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from headway.operators.joins import broadcast_if_small
+from headway.operators.joins import broadcast_if_small, join_null_safe
 from headway.operators.revisions import FEED_DAY
 from headway.schemas import STOP_TIME_COLUMNS, STOP_TIMES
 from headway.sources.sinks import sink_daily_partitions
+from headway.streaming.snapshots import MAX_FILES_PER_TRIGGER
 
 # The revision log: revision rows with the micro-batch that brought them.
 LOG_SCHEMA = T.StructType([*STOP_TIMES.fields, T.StructField("batch_id", T.LongType())])
 
 
-def read_revision_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 4) -> DataFrame:
+def read_revision_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     return (
         spark.readStream.schema(STOP_TIMES)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -66,16 +67,18 @@ class RevisionMerge:
         )
         dates = sorted({d for d, _ in touched})
         feeds = sorted({f for _, f in touched if f is not None})
+        feed_match = F.col("feed_key").isin(feeds)
+        if any(f is None for _, f in touched):
+            feed_match = feed_match | F.col("feed_key").isNull()
         logged = (
             self.spark.read.schema(LOG_SCHEMA)
             .parquet(self.log)
-            .where(F.col("service_date").isin(dates) & F.col("feed_key").isin(feeds))
+            .where(F.col("service_date").isin(dates) & feed_match)
         )
         latest = logged.groupBy(*FEED_DAY).agg(F.max("extracted_at").alias("latest"))
-        apply = broadcast_if_small(
-            latest.join(newest_in_batch, FEED_DAY, "inner").where(F.col("batch_latest") >= F.col("latest"))
-        )
-        rows = logged.join(apply.select(*FEED_DAY, "latest"), FEED_DAY, "inner").where(
+        newer = join_null_safe(latest, newest_in_batch, FEED_DAY, null_safe=("feed_key",))
+        apply = broadcast_if_small(newer.where(F.col("batch_latest") >= F.col("latest")).select(*FEED_DAY, "latest"))
+        rows = join_null_safe(logged, apply, FEED_DAY, null_safe=("feed_key",)).where(
             F.col("extracted_at") == F.col("latest")
         )
         sink_daily_partitions(rows.select(*STOP_TIME_COLUMNS), self.store, by=("service_date", "feed_key"))

@@ -32,7 +32,13 @@ from headway.sources.tables import Period
 NAMED_COLUMNS = [*STOP_TIME_COLUMNS, "name"]
 
 
-def read_snapshot_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 7) -> DataFrame:
+# Files taken into one micro-batch. Large enough that a day's snapshot (many part
+# files at full scale) lands in a few batches rather than hundreds, small enough that
+# a backlog after a long stop is worked off in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def read_snapshot_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Stop-time snapshot files of ``landing`` as a stream, oldest files first."""
     return (
         spark.readStream.schema(STOP_TIMES)
