@@ -60,23 +60,27 @@ def daily_hourly_arrivals(counts: DataFrame, full_day: bool = False) -> DataFram
     With ``full_day`` the hours 0-23 join each day's observed hours, so every name
     with groups that day has at least 24 rows.
 
-    One shuffle: the observed groups (operators x hours per day, already aggregated)
-    are hash-partitioned by service_date; the per-operator hour maps and the day's
-    hour set (a window over the same partitioning) then need no further exchange,
-    and the grid is produced by exploding the day's hours against each map. The
-    stop-time table is therefore scanned once for the whole grid.
+    One shuffle and one scan: the observed groups (operators x hours per day, already
+    aggregated) are hash-partitioned by service_date. On that partitioning a window
+    gives every row its day's hour set (computed once per day, about 30 values), and
+    the per-operator hour maps are grouped without a further exchange; the grid is
+    produced by exploding the day's hours against each map. Work per row is bounded
+    by the number of hours.
     """
+    by_day = Window.partitionBy("service_date")
+    day_hours = F.collect_set("arrival_hour").over(by_day)
+    if full_day:
+        day_hours = F.array_union(day_hours, F.sequence(F.lit(0), F.lit(23)))
     per_name = (
         counts.repartition("service_date")
+        .withColumn("day_hours", day_hours)
         .groupBy("service_date", "name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("arrival_hour", "n_arrivals"))).alias("m"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("arrival_hour", "n_arrivals"))).alias("m"),
+            F.first("day_hours").alias("day_hours"),
+        )
     )
-    by_day = Window.partitionBy("service_date")
-    day_hours = F.array_distinct(F.flatten(F.collect_list(F.map_keys("m")).over(by_day)))
-    if full_day:
-        day_hours = F.array_union(day_hours, F.sequence(F.lit(0), F.lit(23)))
-    with_hours = per_name.withColumn("day_hours", day_hours)
-    grid = with_hours.select("service_date", "name", "m", F.explode("day_hours").alias("arrival_hour"))
+    grid = per_name.select("service_date", "name", "m", F.explode("day_hours").alias("arrival_hour"))
     return grid.select(
         "service_date",
         "name",
