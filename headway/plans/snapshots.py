@@ -7,6 +7,7 @@ what they read back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -198,20 +199,37 @@ def long_from_daily_tables(spark: SparkSession, target: str, period: Period, org
     return A.long_result(totals, A.operator_trip_totals(trips), district_crosswalk(organizations))
 
 
+def stored_days(spark: SparkSession, path: str, period: Period) -> set:
+    """Service days of ``period`` already present in the day-partitioned table at ``path``."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        return set()
+    return {r[0] for r in stored.where(period.contains()).select("service_date").distinct().collect()}
+
+
 def refresh_after_revisions(spark: SparkSession, base: str, period=None, out: str | None = None) -> DataFrame:
     """Keep a stored long result current after feed-days were republished.
 
-    The daily tables are stored per service day; only days touched by revisions are
-    recomputed (from their revised stop times) and replaced, then the long result is
-    rebuilt from the daily tables and rewritten.
+    The daily tables (dense counts and daily trips) are stored per service day in
+    ``out``. Days touched by revisions are recomputed from their revised stop times
+    and replaced; days of the period the store lacks are computed from the stop
+    times as they are; every other stored day is left as it is. The long result is
+    then rebuilt from the daily tables and rewritten. Each day is computed once per
+    run, and a rerun with the same revisions leaves the same tables.
     """
     p = as_period(period)
     t = TransitTables(spark, base)
     target = out or fresh_folder(spark, "refresh_after_revisions")
-    store_daily_tables(ArrivalPlan(spark, base, p), target)
 
     revisions = t.stop_time_revisions(p)
+    # Bounded by the days of the period.
     touched = sorted(r[0] for r in revisions.select("service_date").distinct().collect())
+    have = stored_days(spark, f"{target}/daily_counts", p)
+    missing = [d for d in p.dates() if d not in have and d not in touched]
+    if missing:
+        fresh = t.stop_times(p).where(F.col("service_date").isin(missing))
+        store_daily_tables(ArrivalPlan(spark, base, p, stop_times=fresh), target)
     if touched:
         day_filter = F.col("service_date").isin(touched)
         revised = RV.apply_stop_time_revisions(t.stop_times(p).where(day_filter), revisions.where(day_filter))
