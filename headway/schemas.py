@@ -1,4 +1,4 @@
-"""Table contracts: the Spark schema of every input table and of the results.
+"""Table schemas: the Spark schema of every input table and of the results.
 
 Inputs are checked on entry for their required columns and types; extra columns
 pass through untouched.
