@@ -7,6 +7,7 @@ from headway.sources.tables import (
     Period,
     TransitTables,
     as_period,
+    scan_daily_files,
     scan_filtered,
     scan_parquet,
     scan_projected,
@@ -20,6 +21,7 @@ __all__ = [
     "TransitTables",
     "as_period",
     "read_back",
+    "scan_daily_files",
     "scan_filtered",
     "scan_parquet",
     "scan_projected",

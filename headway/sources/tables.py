@@ -9,6 +9,7 @@ later in the plan reaches the Parquet scan as ``ReadSchema`` and ``PushedFilters
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,6 +81,27 @@ def scan_filtered(spark: SparkSession, path: str, condition: Column) -> DataFram
     return spark.read.parquet(path).where(condition)
 
 
+def scan_daily_files(spark: SparkSession, template: str, period: Period) -> DataFrame:
+    """Read one date-stamped file (or folder) per date of ``period`` in a single scan.
+
+    ``template`` holds ``{date}`` where the ISO date stands, for example
+    ``s3://bucket/stop_times_{date}.parquet``. All paths go to one reader, so Spark
+    plans one scan over every day; a missing day's path is an error, as every day of
+    the period must be present. ``service_date`` is taken from each row's file path
+    (the part ``{date}`` matched), replacing any stored column of that name.
+    """
+    if "{date}" not in template:
+        raise ValueError("template must contain {date}")
+    paths = [template.format(date=d.isoformat()) for d in period.dates()]
+    before, after = template.split("{date}", 1)
+    stem = before.rsplit("/", 1)[-1]
+    tail = after.split("/", 1)[0]
+    pattern = re.escape(stem) + r"([0-9]{4}-[0-9]{2}-[0-9]{2})" + re.escape(tail)
+    df = spark.read.parquet(*paths)
+    day = F.to_date(F.regexp_extract(F.col("_metadata.file_path"), pattern, 1))
+    return df.withColumn("service_date", day)
+
+
 class TransitTables:
     """The transit tables of one data set, read lazily and schema-checked."""
 

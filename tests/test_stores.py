@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from headway.operators import revisions as RV
 from headway.plans import arrivals as PA
 from headway.plans import snapshots as PS
 from headway.plans.snapshots import MissingServiceDay
-from headway.sources.tables import Period, TransitTables
+from headway.sources.tables import Period, TransitTables, scan_daily_files
 
 
 def _rows(df) -> Counter:
@@ -62,3 +63,18 @@ def test_refresh_is_incremental_and_idempotent(spark, data_root, tmp_path):
 
 def test_stored_days_of_absent_table_is_empty(spark, tmp_path):
     assert PS.stored_days(spark, str(tmp_path / "nothing"), Period.of("2024-04-15", "2024-04-16")) == set()
+
+
+def test_daily_files_read_back_with_their_dates(spark, data_root, tmp_path):
+    """Stop times split into one file per day (without the date column) read back whole."""
+    week = Period.of("2024-04-15", "2024-04-17")
+    st = TransitTables(spark, str(data_root / "odd")).stop_times(week)
+    for d in week.dates():
+        st.where(F.col("service_date") == F.lit(d)).drop("service_date").write.parquet(
+            str(tmp_path / f"stop_times_{d.isoformat()}.parquet")
+        )
+    template = str(tmp_path / "stop_times_{date}.parquet")
+    got = scan_daily_files(spark, template, week).select(*st.columns)
+    assert _rows(got) == _rows(st)
+    with pytest.raises(Exception):
+        scan_daily_files(spark, template, Period.of("2024-04-15", "2024-04-18")).count()
