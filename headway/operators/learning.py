@@ -133,8 +133,11 @@ def pattern_classifier(features: DataFrame, labels: DataFrame, seed: int = 5) ->
 
     Labels are each name's latest hand label, matched on the cleaned name. A decision
     tree (Spark ML) is trained on the labelled operators; operators the tree cannot
-    place fall back to the rule-based pattern.
+    place fall back to the rule-based pattern. Uses the session's checkpoint folder.
     """
+    # One row per operator: checkpointed so the fitting passes (indexer, one per tree
+    # level) read these rows instead of recomputing the profiles from the stop times.
+    features = features.checkpoint(eager=True)
     lab = latest_labels(labels)
     data = features.join(lab, "name", "left")
     train = data.where(F.col("label").isNotNull())
