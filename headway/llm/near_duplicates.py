@@ -68,17 +68,17 @@ def signatures(bags: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarr
     return winners.reshape(-1, size)
 
 
-def text_key(words: list[bytes]) -> int:
-    """A signed 64-bit key of the normalised text."""
-    return xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63
+def text_key(text: bytes) -> int:
+    """A signed 64-bit key of a normalised text with single spaces."""
+    return xxhash.xxh3_64_intdigest(text) - 2**63
 
 
 def band_hashes(docs: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
-    """doc_id, the key of the normalised text, and a hash for each band (null without words)."""
+    """doc_id, version, the key of the normalised text, and a hash for each band (null without words)."""
 
     def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            words = [words_of(t) for t in texts(batch, "text")]
+            words = [b" ".join(words_of(t)) for t in texts(batch, "text")]
             keys = [text_key(w) if w else None for w in words]
             # Repeated texts of a slice are signed once.
             own = {k: w for k, w in zip(keys, words) if w}
@@ -89,13 +89,13 @@ def band_hashes(docs: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS) -> D
             hashes = mixed(hashes + np.arange(bands, dtype=np.uint64), 99).view(np.int64)
             rows_of = dict(zip(own, hashes))
             return pa.record_batch(
-                [batch.column("doc_id"), pa.array(keys, pa.int64()), pa.array([rows_of.get(k) for k in keys], pa.list_(pa.int64()))],
-                ["doc_id", "key", "bands"],
+                [batch.column("doc_id"), batch.column("version"), pa.array(keys, pa.int64()), pa.array([rows_of.get(k) for k in keys], pa.list_(pa.int64()))],
+                ["doc_id", "version", "key", "bands"],
             )
 
         return step
 
-    return map_text(docs, "text", make, "doc_id long, key long, bands array<long>")
+    return map_text(docs, "text", make, "doc_id long, version long, key long, bands array<long>")
 
 
 def linked(bags: list[tuple[np.ndarray, np.ndarray]], similarity: float = SIMILARITY) -> list[int]:
@@ -123,16 +123,10 @@ def linked(bags: list[tuple[np.ndarray, np.ndarray]], similarity: float = SIMILA
     return root.tolist()
 
 
-def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """doc_id and class_id: the smallest doc_id that a chain of near-duplicates leads to.
-
-    Near-duplicates have a weighted Jaccard similarity of at least ``similarity`` over
-    five-word shingles of normalised words; a text of one to four words is one shingle.
-    Texts without words, null ones included, are alone in their class. Repeated doc_ids
-    keep a row each; a null one stays, and its class is null if it has no other id.
-    """
+def _members(docs: DataFrame, similarity: float) -> DataFrame:
+    """For each row its doc_id, version (a hash of its text) and root: the key of its class, null without words."""
     checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"))
     signed = band_hashes(docs).checkpoint()
     distinct = signed.where("key is not null").groupBy("key").agg(F.first("bands").alias("bands"))
     buckets = distinct.select("key", F.explode("bands").alias("bucket"))
@@ -141,26 +135,52 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     groups = components(edges)
     groups = groups.union(groups.select("root", "root")).distinct()
     root = components(_verified(docs, groups, similarity))
-    members = signed.select("doc_id", "key").join(root.withColumnRenamed("node", "key"), "key", "left")
-    members = members.select("doc_id", F.coalesce("root", "key").alias("root"))
+    members = signed.select("doc_id", "version", "key").join(root.withColumnRenamed("node", "key"), "key", "left")
+    return members.select("doc_id", "version", F.coalesce("root", "key").alias("root"))
+
+
+def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """doc_id and class_id: the smallest doc_id that a chain of near-duplicates leads to.
+
+    Near-duplicates have a weighted Jaccard similarity of at least ``similarity`` over
+    five-word shingles of normalised words; a text of one to four words is one shingle.
+    Texts without words, null ones included, are alone in their class. Repeated doc_ids
+    keep a row each; a null one stays, and its class is null if it has no other id.
+    """
+    members = _members(docs, similarity)
     lowest = members.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return members.join(lowest, "root", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
+def keep_first(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One row of ``docs`` for each class of near-duplicates: that with the smallest doc_id.
+
+    Texts without words all stay. Of rows that repeat both id and text one stays. Rows
+    without an id stay where their class has no other.
+    """
+    members = _members(docs, similarity)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "version")).alias("first")
+    kept = members.where("root is not null").groupBy("root").agg(first).select("first.doc_id", "first.version")
+    kept = kept.union(members.where("root is null").select("doc_id", "version")).alias("kept")
+    own = docs.withColumn("_version", F.xxhash64("text")).alias("own")
+    same = F.col("own._version").eqNullSafe(F.col("kept.version")) & F.col("own.doc_id").eqNullSafe(F.col("kept.doc_id"))
+    return own.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_version"]).drop("_version")
+
+
 def _verified(docs: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
     """Edges (a, b) between keys of texts that are near enough, chains cut short to their lowest."""
 
     def keyed():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            normal = [words_of(t) for t in texts(batch, "text")]
-            own = {text_key(w): b" ".join(w) for w in normal if w}
+            normal = [b" ".join(words_of(t)) for t in texts(batch, "text")]
+            own = {text_key(w): w for w in normal if w}
             return pa.record_batch([pa.array(own.keys(), pa.int64()), pa.array(own.values(), pa.binary())], ["node", "words"])
 
         return step
 
     def compare(group: pa.Table) -> pa.Table:
         keys = sorted(zip(group["node"].to_pylist(), group["words"].to_pylist()))
-        bags = [np.unique(shingles(w.split(), SHINGLE_WORDS), return_counts=True) for _, w in keys]
+        bags = [np.unique(shingles(w, SHINGLE_WORDS), return_counts=True) for _, w in keys]
         pairs = [(keys[k][0], keys[r][0]) for k, r in enumerate(linked(bags, similarity)) if r != k]
         return pa.table([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
