@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +31,11 @@ def estimated_bytes(df: DataFrame) -> Column:
 def broadcast_if_small(dim: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Return ``dim`` marked for broadcast if its data measures at most ``max_bytes``.
 
-    The size is measured on the persisted dimension, so it is computed once for both
-    the check and the join. Above the bound the dimension is returned unmarked and
-    the join falls back to a shuffle join (which adaptive execution may still turn
-    into a broadcast from the runtime size). A lost cached block is recomputed from
-    its lineage.
+    The size is measured by a job of its own, and nothing is cached: a cached dimension
+    would outlive the call and serve old rows after its table was replaced. Above the
+    bound the dimension is returned unmarked and the join falls back to a shuffle join
+    (which adaptive execution may still turn into a broadcast from the runtime size).
     """
-    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
     size = dim.agg(estimated_bytes(dim).alias("b")).first()["b"]
     return F.broadcast(dim) if size <= max_bytes else dim
 

@@ -56,11 +56,12 @@ def _means(assigned: DataFrame, k: int, dim: int) -> dict[int, list[float]]:
     return {r["cluster"]: [r[f"m{i}"] for i in range(dim)] for r in rows}
 
 
-def kmeans_fixpoint(vectors: DataFrame, k: int = 5, seed: int = 11, max_rounds: int = 100) -> DataFrame:
+def kmeans_fixpoint(vectors: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     """k-means clusters that are a fixpoint: nearest-centroid assignment, centroids = means.
 
     Seeded by Spark ML's k-means (k-means|| initialisation and Lloyd iterations), then
-    refined with exact Lloyd rounds until no assignment changes. An empty cluster is
+    refined with exact Lloyd rounds until no centroid changes, however many that takes
+    (a state that recurs without being a fixpoint is an error). An empty cluster is
     reseeded with the vector farthest from its centroid, so none stays empty when at
     least ``k`` distinct vectors exist. Returns (source_name, cluster, distance).
 
@@ -78,8 +79,8 @@ def kmeans_fixpoint(vectors: DataFrame, k: int = 5, seed: int = 11, max_rounds:
     while len(centroids) < k_eff:
         centroids.append(centroids[-1])
 
-    previous = None
-    for _ in range(max_rounds):
+    previous, seen = None, set()
+    while True:
         assigned = _assign(vectors, centroids)
         means = _means(assigned, k_eff, dim)
         missing = [c for c in range(k_eff) if c not in means]
@@ -88,9 +89,12 @@ def kmeans_fixpoint(vectors: DataFrame, k: int = 5, seed: int = 11, max_rounds:
             for c, r in zip(missing, far):
                 means[c] = list(r["v"])
         new_centroids = [means[c] for c in range(k_eff)]
-        current = [tuple(round(x, 12) for x in c) for c in new_centroids]
+        current = tuple(tuple(round(x, 12) for x in c) for c in new_centroids)
         if current == previous:
             break
+        if current in seen:
+            raise RuntimeError("k-means returns to an earlier state, so it has no fixpoint here")
+        seen.add(current)
         previous = current
         centroids = new_centroids
     return _assign(vectors, centroids).select("source_name", "cluster", "distance")

@@ -34,7 +34,7 @@ def export_district_reports(spark: SparkSession, base: str, period=None, out: st
     """
     wide = _plan(spark, base, period).wide()
     rows = R.district_report(wide).withColumn(
-        "caltrans_district", F.substring(F.col("title"), len(R.REPORT_TITLE) + 1, 1 << 20)
+        "caltrans_district", F.expr(f"substring(title, {len(R.REPORT_TITLE) + 1})")
     )
     target = out or fresh_folder(spark, "district_reports")
     (

@@ -110,7 +110,10 @@ class TransitTables:
         self.base = base
 
     def read(self, name: str) -> DataFrame:
-        return check_columns(scan_parquet(self.spark, table_path(self.base, name)), name)
+        df = check_columns(scan_parquet(self.spark, table_path(self.base, name)), name)
+        # Files without a time zone hold UTC; jobs return plain timestamps.
+        local = {c: F.col(c).cast("timestamp") for c, kind in df.dtypes if kind == "timestamp_ntz"}
+        return df.withColumns(local) if local else df
 
     def stop_times(self, period: Period | None = None) -> DataFrame:
         df = self.read("stop_times")
