@@ -1,8 +1,8 @@
 """Cheap estimates for full-scale data: sketches, approximate quantiles and sampling.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``): each task builds a
-  fixed-size sketch per group and only the sketches are shuffled, so no task ever
-  holds a group's distinct values.
+* Distinct counts use HyperLogLog sketches: each task builds a sketch of fixed size per
+  feed-day, names are joined to the sketches, and those of a name are merged. No task
+  ever holds a group's distinct values.
 * Quantiles use Spark's Greenwald-Khanna based ``percentile_approx``.
 * Frequent (operator, stop) pairs are counted exactly with a partial aggregate and a
   threshold taken from a scalar subquery of the grand total.
@@ -10,26 +10,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.calendar import day_type
 from headway.operators.naming import attach_names
 
-# Relative standard deviation asked of the HyperLogLog++ sketches; 1% keeps every
-# estimate within a few percent with overwhelming probability.
-DISTINCT_RSD = 0.01
+# Sketches of 2**14 registers: a relative standard deviation of 0.8 %.
+SKETCH_SIZE = 14
 
 
-def approx_distinct_stops(named_stops: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct_per_name(stop_times: DataFrame, names: DataFrame, value: Column) -> DataFrame:
+    """Per name: the estimated number of distinct ``value``s among its stop times."""
+    per_feed = stop_times.groupBy("service_date", "feed_key").agg(F.hll_sketch_agg(value, SKETCH_SIZE).alias("sketch"))
+    merged = attach_names(per_feed, names).groupBy("name").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("name", F.hll_sketch_estimate("sketch").cast("double").alias("estimate"))
+
+
+def approx_distinct_stops(stop_times: DataFrame, names: DataFrame) -> DataFrame:
     """Estimated distinct stop_id values per operator."""
-    return named_stops.groupBy("name").agg(F.approx_count_distinct("stop_id", rsd).cast("double").alias("est_stops"))
+    return _distinct_per_name(stop_times, names, F.col("stop_id")).withColumnRenamed("estimate", "est_stops")
 
 
-def approx_trip_days(named_trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_trip_days(stop_times: DataFrame, names: DataFrame) -> DataFrame:
     """Estimated distinct (service_date, trip_id) pairs per operator."""
-    key = F.struct("service_date", "trip_id")
-    return named_trips.groupBy("name").agg(F.approx_count_distinct(key, rsd).cast("double").alias("est_trips"))
+    trip_day = F.concat_ws(" ", F.col("service_date").cast("string"), "trip_id")
+    return _distinct_per_name(stop_times, names, trip_day).withColumnRenamed("estimate", "est_trips")
 
 
 def approx_hourly_quantiles(long: DataFrame, accuracy: int = 10_000) -> DataFrame:

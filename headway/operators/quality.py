@@ -181,34 +181,13 @@ def latest_call_per_stop(stop_times: DataFrame) -> DataFrame:
     """One row per scheduled call, the most recently extracted first.
 
     Order: extracted_at descending, then arrival_time, departure_time, stop_id and
-    arrival_hour ascending, NULLs last. Expressed as a ``min`` over an ordering struct,
-    so it aggregates partially in every task before the shuffle (a window would move
-    every row).
+    arrival_hour ascending, NULLs last. Calls are almost unique, so a partial aggregate
+    would save nothing: plain rows are shuffled once by call and ranked.
     """
-    def asc_nulls_last(name: str) -> list[Column]:
-        return [F.col(name).isNull().alias(f"{name}_null"), F.col(name).alias(name)]
-
-    order = [
-        F.col("extracted_at").isNull().alias("ext_null"),
-        F.negative(F.unix_micros(F.col("extracted_at").cast("timestamp"))).alias("ext_desc"),
-        *asc_nulls_last("arrival_time"),
-        *asc_nulls_last("departure_time"),
-        *asc_nulls_last("stop_id"),
-        *asc_nulls_last("arrival_hour"),
-    ]
-    row = F.struct(*order, F.col("extracted_at").alias("extracted_at_value"))
-    best = stop_times.groupBy(*CALL_KEY).agg(F.min(row).alias("b"))
-    return best.select(
-        "service_date",
-        "feed_key",
-        "trip_id",
-        F.col("b.stop_id").alias("stop_id"),
-        "stop_sequence",
-        F.col("b.arrival_time").alias("arrival_time"),
-        F.col("b.departure_time").alias("departure_time"),
-        F.col("b.arrival_hour").alias("arrival_hour"),
-        F.col("b.extracted_at_value").alias("extracted_at"),
-    )
+    ties = [F.col(c).asc_nulls_last() for c in ("arrival_time", "departure_time", "stop_id", "arrival_hour")]
+    latest_first = Window.partitionBy(*CALL_KEY).orderBy(F.col("extracted_at").desc_nulls_last(), *ties)
+    ranked = stop_times.select(*STOP_TIME_COLUMNS, F.row_number().over(latest_first).alias("_rank"))
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def feed_versions(trips: DataFrame) -> DataFrame:

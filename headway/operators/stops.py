@@ -23,13 +23,13 @@ def stop_arrivals(feed_stops: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def busiest_stops(per_day_stops: DataFrame, k: int = 10) -> DataFrame:
+def busiest_stops(named_stops: DataFrame, k: int = 10) -> DataFrame:
     """Each operator's ``k`` stops with the most arrivals over the period (ties by stop_id).
 
     The window is partitioned by operator over (operator, stop) totals, so its size is
     the operator's number of stops, not its number of rows.
     """
-    totals = per_day_stops.groupBy("name", "stop_id").agg(F.sum("n_arrivals").cast("bigint").alias("n_arrivals"))
+    totals = named_stops.groupBy("name", "stop_id").agg(F.sum("n_arrivals").cast("bigint").alias("n_arrivals"))
     w = Window.partitionBy("name").orderBy(F.desc("n_arrivals"), "stop_id")
     return (
         totals.withColumn("rank", F.row_number().over(w))

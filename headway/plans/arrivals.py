@@ -1,7 +1,9 @@
 """Jobs for the core results: daily counts, trip totals, the long and the wide result.
 
 Each job takes a session and the folder of a data set (``<base>/<table>.parquet``)
-and returns a lazy DataFrame. Periods are inclusive (start, end) ISO dates.
+and returns a DataFrame. Periods are inclusive (start, end) ISO dates, and every date
+must have stop times. The long result, the wide result and the district crosswalk are
+stored as tables, in ``out`` or else a fresh folder, and read back.
 """
 
 from __future__ import annotations
@@ -14,7 +16,16 @@ from headway.operators import arrivals as A
 from headway.operators.naming import district_crosswalk as crosswalk_of
 from headway.operators.naming import feed_name_dimension
 from headway.operators.rollups import feed_hour_rollup, stop_time_rollup, trip_hour_rollup
-from headway.sources.tables import DEFAULT_WEEK, FULL_SPAN, Period, TransitTables, as_period
+from headway.session import fresh_folder
+from headway.sources.sinks import sink_nested, sink_table
+from headway.sources.tables import (
+    DEFAULT_WEEK,
+    FULL_SPAN,
+    Period,
+    TransitTables,
+    as_period,
+    require_service_days,
+)
 
 
 class ArrivalPlan:
@@ -22,16 +33,19 @@ class ArrivalPlan:
 
     ``stop_times`` may be replaced (for example by revised stop times). Arrival counts
     and trip totals each start from the narrowest rollup they need: (date, feed,
-    hour) for arrivals and (date, feed, trip) for trips. The two scans read disjoint
-    columns (Parquet reads only those), so together they cost about one scan, and
-    each shuffle carries only its own rollup.
+    hour) for arrivals and (date, feed, trip) for trips. Each of the two scans reads only
+    its own columns, and each shuffle carries only its own rollup. A date of the period
+    without stop times is an error, since totals over the rest would look complete.
     """
 
     def __init__(self, spark: SparkSession, base: str, period: Period, stop_times: DataFrame | None = None):
         self.spark = spark
         self.tables = TransitTables(spark, base)
         self.period = period
-        self.stop_times = stop_times if stop_times is not None else self.tables.stop_times(period)
+        if stop_times is None:
+            stop_times = self.tables.stop_times(period)
+            require_service_days(stop_times, period)
+        self.stop_times = stop_times
         self.names = feed_name_dimension(self.tables.trips(period))
         self._rollup: DataFrame | None = None
 
@@ -110,15 +124,18 @@ def operator_trip_totals(spark: SparkSession, base: str, period=None) -> DataFra
     return A.operator_trip_totals(A.distinct_daily_trips(rollup, p.names))
 
 
-def district_crosswalk(spark: SparkSession, base: str, period=None) -> DataFrame:
+def district_crosswalk(spark: SparkSession, base: str, period=None, out: str | None = None) -> DataFrame:
     """Distinct (name, caltrans_district) pairs of the period's organization snapshots."""
-    p = as_period(period)
-    return crosswalk_of(TransitTables(spark, base).organizations(p))
+    target = out or fresh_folder(spark, "district_crosswalk")
+    sink_table(crosswalk_of(TransitTables(spark, base).organizations(as_period(period))), target)
+    return spark.read.parquet(target)
 
 
-def arrivals_per_hour(spark: SparkSession, base: str, period=None) -> DataFrame:
+def arrivals_per_hour(spark: SparkSession, base: str, period=None, out: str | None = None) -> DataFrame:
     """The long result: weekday/weekend arrivals per operator and hour, with trips and district."""
-    return _plan(spark, base, period).long()
+    target = out or fresh_folder(spark, "arrivals_per_hour")
+    sink_table(_plan(spark, base, period).long(), target)
+    return spark.read.parquet(target)
 
 
 def arrivals_per_hour_full_day(spark: SparkSession, base: str, period=None) -> DataFrame:
@@ -126,14 +143,16 @@ def arrivals_per_hour_full_day(spark: SparkSession, base: str, period=None) -> D
     return _plan(spark, base, period).long(full_day=True)
 
 
-def operator_profiles(spark: SparkSession, base: str, period=None) -> DataFrame:
+def operator_profiles(spark: SparkSession, base: str, period=None, out: str | None = None) -> DataFrame:
     """The wide result: each operator's hour-ordered weekday and weekend lists, in report order."""
-    return _plan(spark, base, period).wide()
+    target = out or fresh_folder(spark, "operator_profiles")
+    sink_nested(_plan(spark, base, period).wide(), target)
+    return spark.read.parquet(target)
 
 
-def operator_profiles_four_weeks(spark: SparkSession, base: str, period=None) -> DataFrame:
+def operator_profiles_four_weeks(spark: SparkSession, base: str, period=None, out: str | None = None) -> DataFrame:
     """The wide result over the whole four-week span."""
-    return _plan(spark, base, period, default=FULL_SPAN).wide()
+    return operator_profiles(spark, base, as_period(period, FULL_SPAN), out)
 
 
 def clean_operator_names(spark: SparkSession, base: str) -> DataFrame:

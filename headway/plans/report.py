@@ -11,7 +11,7 @@ from headway.operators import report as R
 from headway.operators.naming import attach_names
 from headway.operators.naming import district_crosswalk as crosswalk_of
 from headway.operators.rollups import feed_hour_rollup, stop_time_rollup
-from headway.plans.arrivals import ArrivalPlan, _plan
+from headway.plans.arrivals import ArrivalPlan, _plan, arrivals_per_hour
 from headway.session import fresh_folder
 from headway.sources.sinks import read_back
 from headway.sources.tables import FULL_SPAN, TransitTables, as_period
@@ -55,9 +55,16 @@ def district_drilldown(
     district: str = DEFAULT_DISTRICT,
     pattern: str = DEFAULT_PATTERN,
     day_type: str = DEFAULT_DAY_TYPE,
+    stored: str | None = None,
 ) -> DataFrame:
-    """One district's distinct long rows for a name pattern and a day type."""
-    return R.district_drilldown(_plan(spark, base, period).long(), district, pattern, day_type)
+    """One district's distinct long rows for a name pattern and a day type.
+
+    Reads the long result stored at ``stored``; without one it is stored first.
+    """
+    if stored is None:
+        stored = fresh_folder(spark, "arrivals_per_hour")
+        arrivals_per_hour(spark, base, period, stored)
+    return R.district_drilldown(read_long_result(spark, stored, district), district, pattern, day_type)
 
 
 def read_long_result(spark: SparkSession, path: str, district: str | None = None) -> DataFrame:
@@ -199,6 +206,5 @@ def pattern_label_agreement(spark: SparkSession, base: str, period=None) -> Data
 
 def pattern_counts_by_district(spark: SparkSession, base: str, period=None) -> DataFrame:
     """Operators of each service pattern per district, with their names."""
-    p = _plan(spark, base, period)
-    long = p.long()
+    long = arrivals_per_hour(spark, base, period)  # stored, so both uses read the result
     return PT.pattern_counts_by_district(PT.service_pattern(PT.hour_profiles(long)), A.wide_result(long))

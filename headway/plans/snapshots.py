@@ -19,6 +19,7 @@ from headway.operators import quality as Q
 from headway.operators import revisions as RV
 from headway.operators import stops as S
 from headway.operators.naming import (
+    attach_names,
     district_crosswalk,
     feed_names,
     name_stop_times,
@@ -26,30 +27,25 @@ from headway.operators.naming import (
 )
 from headway.operators.rollups import feed_stop_rollup, trip_hour_rollup
 from headway.plans.arrivals import ArrivalPlan, _plan
-from headway.schemas import STOP_TIME_COLUMNS, STOP_TIMES
+from headway.schemas import STOP_TIME_COLUMNS, STOP_TIMES, check_columns
 from headway.session import fresh_folder
-from headway.sources.sinks import sink_daily_partitions, sink_table
-from headway.sources.tables import FULL_SPAN, Period, TransitTables, as_period
+from headway.sources.sinks import sink_daily_partitions, sink_days, sink_table
+from headway.sources.tables import (
+    FULL_SPAN,
+    Period,
+    TransitTables,
+    as_period,
+    require_service_days,
+    scan_daily_files,
+    with_plain_timestamps,
+)
 
+# Spark's readers skip names that start with an underscore.
+COMPLETE = "_complete"
 NAMED_COLUMNS = [*STOP_TIME_COLUMNS, "name"]
 NAMED_SCHEMA = T.StructType([*STOP_TIMES.fields, T.StructField("name", T.StringType())])
 
 
-class MissingServiceDay(ValueError):
-    """A date of the period has no stop-time rows."""
-
-
-def require_service_days(stop_times: DataFrame, period: Period) -> None:
-    """Fail when a date of the period has no stop-time rows.
-
-    Only the distinct dates (at most the period's length) reach the driver.
-    """
-    present = {r[0] for r in stop_times.where(period.contains()).select("service_date").distinct().collect()}
-    missing = [d for d in period.dates() if d not in present]
-    if missing:
-        raise MissingServiceDay(f"no stop times for {', '.join(d.isoformat() for d in missing)}")
-
-
 def read_stored_stop_times(spark: SparkSession, path: str, named: bool = False) -> DataFrame:
     """Read stop times stored partitioned by service_date (and feed_key), types from the schema.
 
@@ -68,23 +64,49 @@ def ingest_period(spark: SparkSession, base: str, period=None, out: str | None =
     """
     p = as_period(period)
     t = TransitTables(spark, base)
-    stop_times = t.stop_times(p)
-    require_service_days(stop_times, p)
+    return store_named_period(t.stop_times(p), t.trips(p), t.organizations(p), p, out)
+
+
+def ingest_daily_files(spark: SparkSession, template: str, period=None, out: str | None = None) -> DataFrame:
+    """``ingest_period`` for a period delivered as one date-stamped file per day and table.
+
+    ``template`` holds ``{table}`` and ``{date}``, for example
+    ``s3://bucket/{table}_{date}.parquet``. Service dates come from the file names, only
+    the period's files are read, and a missing one is an error.
+    """
+    p = as_period(period)
+    days = {
+        table: with_plain_timestamps(
+            check_columns(scan_daily_files(spark, template.replace("{table}", table), p), table)
+        )
+        for table in ("stop_times", "trips", "organizations")
+    }
+    return store_named_period(*days.values(), p, out)
+
+
+def store_named_period(
+    stop_times: DataFrame, trips: DataFrame, organizations: DataFrame, period: Period, out: str | None
+) -> DataFrame:
+    """Store a period's named stop times by service day, and its district crosswalk."""
+    require_service_days(stop_times, period)
+    spark = stop_times.sparkSession
     target = out or fresh_folder(spark, "ingest_period")
-    named = name_stop_times(stop_times, t.trips(p)).select(*NAMED_COLUMNS)
-    sink_daily_partitions(named, f"{target}/named_stop_times")
-    sink_table(district_crosswalk(t.organizations(p)), f"{target}/district_crosswalk")
+    sink_days(name_stop_times(stop_times, trips).select(*NAMED_COLUMNS), f"{target}/named_stop_times", period)
+    sink_table(district_crosswalk(organizations), f"{target}/district_crosswalk")
     stored = read_stored_stop_times(spark, f"{target}/named_stop_times", named=True)
-    return stored.where(p.contains())
+    return stored.where(period.contains())
 
 
 def quarantine_unnamed_stop_times(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Store the stop-time rows no trips snapshot names, which the name join would drop."""
+    """Store the stop-time rows no trips snapshot names, which the name join would drop.
+
+    The whole table is replaced: a row whose feed has been named since leaves it.
+    """
     t = TransitTables(spark, base)
     target = out or fresh_folder(spark, "unnamed_stop_times")
     rows = unnamed_stop_times(t.stop_times(), t.trips()).select(*STOP_TIME_COLUMNS)
-    sink_daily_partitions(rows, f"{target}/unnamed_stop_times")
-    return read_stored_stop_times(spark, f"{target}/unnamed_stop_times")
+    sink_table(rows, f"{target}/unnamed_stop_times")
+    return spark.read.parquet(f"{target}/unnamed_stop_times")
 
 
 def stop_times_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -158,18 +180,32 @@ def apply_stop_time_revisions(spark: SparkSession, base: str, store: str | None
 
     The store is partitioned by (service_date, feed_key), so a revision rewrites exactly
     its feed-day's folder and nothing else; applying the same revisions again rewrites
-    the same folders with the same rows.
+    the same folders with the same rows. Only a store that was never written in full is
+    filled from the stop times first.
     """
     t = TransitTables(spark, base)
     target = store or fresh_folder(spark, "stop_time_store")
-    write_stop_time_store(t.stop_times(), target)
+    if not has_stop_time_store(spark, target):
+        write_stop_time_store(t.stop_times(), target)
     apply_revisions_to_store(t.stop_time_revisions(), target)
     return read_stored_stop_times(spark, target)
 
 
 def write_stop_time_store(stop_times: DataFrame, store: str) -> None:
-    """Store stop times partitioned by feed-day, the unit a revision replaces."""
+    """Store stop times partitioned by feed-day, the unit a revision replaces.
+
+    A marker beside the partitions, written last, tells that the store is complete.
+    """
     sink_daily_partitions(stop_times.select(*STOP_TIME_COLUMNS), store, by=("service_date", "feed_key"))
+    sink_table(stop_times.sparkSession.range(1), f"{store}/{COMPLETE}")
+
+
+def has_stop_time_store(spark: SparkSession, store: str) -> bool:
+    """Whether ``store`` was once written in full."""
+    try:
+        return not spark.read.parquet(f"{store}/{COMPLETE}").isEmpty()
+    except AnalysisException:
+        return False
 
 
 def apply_revisions_to_store(revisions: DataFrame, store: str) -> None:
@@ -189,6 +225,11 @@ def store_daily_tables(plan: ArrivalPlan, target: str) -> None:
     sink_daily_partitions(plan.daily_trips(), f"{target}/daily_trips")
 
 
+def days_in_both(spark: SparkSession, target: str, period: Period) -> set:
+    """Days that both daily tables hold; an interrupted run may have written only the first."""
+    return stored_days(spark, f"{target}/daily_counts", period) & stored_days(spark, f"{target}/daily_trips", period)
+
+
 def long_from_daily_tables(spark: SparkSession, target: str, period: Period, organizations: DataFrame) -> DataFrame:
     """The long result rebuilt from stored daily tables (partition-pruned to the period)."""
     dense = spark.read.parquet(f"{target}/daily_counts").where(period.contains())
@@ -225,7 +266,7 @@ def refresh_after_revisions(spark: SparkSession, base: str, period=None, out: st
     revisions = t.stop_time_revisions(p)
     # Bounded by the days of the period.
     touched = sorted(r[0] for r in revisions.select("service_date").distinct().collect())
-    have = stored_days(spark, f"{target}/daily_counts", p)
+    have = days_in_both(spark, target, p)
     missing = [d for d in p.dates() if d not in have and d not in touched]
     if missing:
         fresh = t.stop_times(p).where(F.col("service_date").isin(missing))
@@ -249,7 +290,8 @@ def _stop_arrivals(p: ArrivalPlan) -> DataFrame:
 
 def busiest_stops(spark: SparkSession, base: str, period=None, k: int = 10) -> DataFrame:
     """Each operator's busiest stops over the period."""
-    return S.busiest_stops(_stop_arrivals(_plan(spark, base, period)), k)
+    p = _plan(spark, base, period)
+    return S.busiest_stops(attach_names(feed_stop_rollup(p.stop_times), p.names), k)
 
 
 def stops_served_per_operator(spark: SparkSession, base: str, period=None) -> DataFrame:
@@ -266,18 +308,16 @@ def route_hourly_arrivals(spark: SparkSession, base: str, period=None) -> DataFr
 # Estimates ---------------------------------------------------------------------------
 
 
-def _named(p: ArrivalPlan) -> DataFrame:
-    return name_stop_times(p.stop_times, p.tables.trips(p.period))
-
-
 def approx_distinct_stops(spark: SparkSession, base: str, period=None) -> DataFrame:
-    """Estimated distinct stops per operator (HyperLogLog++, no exact distinct)."""
-    return E.approx_distinct_stops(_named(_plan(spark, base, period)))
+    """Estimated distinct stops per operator (sketches, no exact distinct)."""
+    p = _plan(spark, base, period)
+    return E.approx_distinct_stops(p.stop_times, p.names)
 
 
 def approx_trip_days(spark: SparkSession, base: str, period=None) -> DataFrame:
-    """Estimated trip-days per operator (HyperLogLog++, no exact distinct)."""
-    return E.approx_trip_days(_named(_plan(spark, base, period)))
+    """Estimated trip-days per operator (sketches, no exact distinct)."""
+    p = _plan(spark, base, period)
+    return E.approx_trip_days(p.stop_times, p.names)
 
 
 def approx_hourly_quantiles(spark: SparkSession, base: str, period=None) -> DataFrame:
@@ -288,7 +328,7 @@ def approx_hourly_quantiles(spark: SparkSession, base: str, period=None) -> Data
 def frequent_stops(spark: SparkSession, base: str, period=None, share: float = 0.001) -> DataFrame:
     """(operator, stop) pairs carrying at least ``share`` of all arrivals."""
     p = _plan(spark, base, period)
-    return E.frequent_stops(_stop_arrivals(p), share)
+    return E.frequent_stops(attach_names(feed_stop_rollup(p.stop_times), p.names), share)
 
 
 def sampled_arrival_estimate(

@@ -76,6 +76,26 @@ PATTERN_LABELS = T.StructType(
     ]
 )
 
+STOPS = T.StructType(
+    [
+        T.StructField("service_date", T.DateType()),
+        T.StructField("feed_key", T.StringType()),
+        T.StructField("stop_id", T.StringType()),
+        T.StructField("stop_name", T.StringType()),
+        T.StructField("stop_lat", T.DoubleType()),
+        T.StructField("stop_lon", T.DoubleType()),
+    ]
+)
+
+CALENDAR_EXCEPTIONS = T.StructType(
+    [
+        T.StructField("service_date", T.DateType()),
+        T.StructField("feed_key", T.StringType()),
+        T.StructField("exception_type", T.StringType()),
+        T.StructField("description", T.StringType()),
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "stop_times": STOP_TIMES,
     "stop_time_revisions": STOP_TIMES,
@@ -83,6 +103,8 @@ TABLES: dict[str, T.StructType] = {
     "organizations": ORGANIZATIONS,
     "districts": DISTRICTS,
     "pattern_labels": PATTERN_LABELS,
+    "stops": STOPS,
+    "calendar_exceptions": CALENDAR_EXCEPTIONS,
 }
 
 # Columns each table must carry for the pipeline to run at all.
@@ -93,6 +115,8 @@ REQUIRED: dict[str, list[str]] = {
     "organizations": ["service_date", "name", "caltrans_district"],
     "districts": ["caltrans_district"],
     "pattern_labels": ["name", "pattern", "labelled_on"],
+    "stops": STOPS.names,
+    "calendar_exceptions": ["service_date", "feed_key", "exception_type"],
 }
 
 LONG_RESULT = T.StructType(

@@ -62,6 +62,21 @@ def as_period(period: Period | tuple[str, str] | None, default: tuple[str, str]
     return Period.of(*period)
 
 
+class MissingServiceDay(ValueError):
+    """A date of the period has no stop-time rows."""
+
+
+def require_service_days(stop_times: DataFrame, period: Period) -> None:
+    """Fail when a date of the period has no stop-time rows.
+
+    Reads one column; only the distinct dates (at most the period's length) reach the driver.
+    """
+    present = {r[0] for r in stop_times.where(period.contains()).select("service_date").distinct().collect()}
+    missing = [d for d in period.dates() if d not in present]
+    if missing:
+        raise MissingServiceDay(f"no stop times for {', '.join(d.isoformat() for d in missing)}")
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
@@ -102,6 +117,12 @@ def scan_daily_files(spark: SparkSession, template: str, period: Period) -> Data
     return df.withColumn("service_date", day)
 
 
+def with_plain_timestamps(df: DataFrame) -> DataFrame:
+    """Timestamps stored without a time zone hold UTC; jobs return plain timestamps."""
+    local = {c: F.col(c).cast("timestamp") for c, kind in df.dtypes if kind == "timestamp_ntz"}
+    return df.withColumns(local) if local else df
+
+
 class TransitTables:
     """The transit tables of one data set, read lazily and schema-checked."""
 
@@ -110,10 +131,7 @@ class TransitTables:
         self.base = base
 
     def read(self, name: str) -> DataFrame:
-        df = check_columns(scan_parquet(self.spark, table_path(self.base, name)), name)
-        # Files without a time zone hold UTC; jobs return plain timestamps.
-        local = {c: F.col(c).cast("timestamp") for c, kind in df.dtypes if kind == "timestamp_ntz"}
-        return df.withColumns(local) if local else df
+        return with_plain_timestamps(check_columns(scan_parquet(self.spark, table_path(self.base, name)), name))
 
     def stop_times(self, period: Period | None = None) -> DataFrame:
         df = self.read("stop_times")
@@ -136,3 +154,10 @@ class TransitTables:
 
     def pattern_labels(self) -> DataFrame:
         return self.read("pattern_labels")
+
+    def stops(self) -> DataFrame:
+        return self.read("stops")
+
+    def calendar_exceptions(self, period: Period | None = None) -> DataFrame:
+        df = self.read("calendar_exceptions")
+        return df.where(period.contains()) if period else df

@@ -1,7 +1,7 @@
-"""A ten-row data set whose every row exercises one rule, with hand-computed results.
+"""A small data set whose every row exercises one rule, with hand-computed results.
 
-All feeds, trips and operators are made up for the test. Three service days: Monday
-2024-04-15, Tuesday 2024-04-16 and Saturday 2024-04-20.
+All feeds, trips and operators are made up for the test. Three days with named
+service: Monday 2024-04-15, Tuesday 2024-04-16 and Saturday 2024-04-20.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ STOP_ROWS = [
     (TUE, "fa", "t1", None, 9),  # counts 0, but hour 9 enters the grid
     (TUE, "fc", "t1", 1, 12),  # no district, but hour 12 enters the grid
     (SAT, "fa", "t5", 1, 25),  # an hour past midnight is kept
+    *((dt.date(2024, 4, d), "fx", "t1", 1, 3) for d in (17, 18, 19)),  # days on which only an unknown feed runs
 ]
 TRIP_ROWS = [
     (MON, "fa", "Alder Transit Schedule"),

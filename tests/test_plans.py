@@ -11,10 +11,20 @@ import pytest
 from headway.plans import arrivals as PA
 from headway.plans import report as PR
 from headway.plans import snapshots as PS
+from headway.sources.tables import as_period
+
+
+def long_result(spark, base):
+    return PA.ArrivalPlan(spark, base, as_period(None)).long()
+
+
+def wide_result(spark, base):
+    return PA.ArrivalPlan(spark, base, as_period(None)).wide()
+
 
 JOBS = {
-    "operator_profiles": PA.operator_profiles,
-    "arrivals_per_hour": PA.arrivals_per_hour,
+    "wide_result": wide_result,
+    "long_result": long_result,
     "district_report": PR.district_report,
     "trip_volume_scale": PR.trip_volume_scale,
     "service_gaps": PR.service_gaps,
@@ -53,7 +63,7 @@ def test_no_python_udf_and_partitioned_windows(spark, data_root, name):
 
 
 def test_core_scans_push_the_period_and_prune_columns(spark, data_root):
-    plan = executed_plan(PA.operator_profiles(spark, str(data_root / "sf0.001")))
+    plan = executed_plan(wide_result(spark, str(data_root / "sf0.001")))
     scans = _scans(plan, "stop_times")
     assert scans
     for scan in scans:
@@ -69,7 +79,6 @@ def test_core_scans_push_the_period_and_prune_columns(spark, data_root):
 def test_district_read_pushes_its_filter(spark, data_root, tmp_path):
     base = str(data_root / "sf0.001")
     out = str(tmp_path / "long")
-    PA.arrivals_per_hour(spark, base).write.parquet(out)
-    district = PA.arrivals_per_hour(spark, base).where("caltrans_district is not null").first().caltrans_district
+    district = PA.arrivals_per_hour(spark, base, out=out).where("caltrans_district is not null").first().caltrans_district
     plan = executed_plan(PR.read_long_result(spark, out, district))
     assert any("PushedFilters: [IsNotNull(caltrans_district), EqualTo(caltrans_district" in line for line in plan.splitlines())
