@@ -136,8 +136,8 @@ def pattern_classifier(features: DataFrame, labels: DataFrame, seed: int = 5) ->
     """Learn hand labels from profile features and predict a pattern for every operator.
 
     Labels are each name's latest hand label, matched on the cleaned name. A decision
-    tree (Spark ML) is trained on the labelled operators; operators the tree cannot
-    place fall back to the rule-based pattern. Uses the session's checkpoint folder.
+    tree (Spark ML) is trained on the labelled operators; without any label the
+    rule-based pattern is given instead. Uses the session's checkpoint folder.
     """
     # One row per operator: checkpointed so the fitting passes (indexer, one per tree
     # level) read these rows instead of recomputing the profiles from the stop times.
