@@ -232,12 +232,25 @@ def test_passages_that_repeat_are_found_and_others_left(spark, odd):
     assert passages.repeated_passages(odd).count() == 0
 
 
+def test_passages_are_found_in_texts_that_repeat_them():
+    rng = random.Random(5)
+    line, phrase = sentence(rng, 60), sentence(rng, 8)
+    once, often = f"{phrase} {sentence(rng, 30)} {phrase} {line}", f"{sentence(rng, 20)} {phrase} " + f"{line} " * 9
+    one, two = (shingles(normalised(t)) for t in (once, often))
+    assert [f[:2] for f in passages.common_passages(one, passages.Shingles(two), 46)] == [(38, 102)]
+    found = passages.common_passages(two, passages.Shingles(one), 46)
+    assert len(found) == 9 and all((two[a:b] == one[c:d]).all() for a, b, c, d, _ in found)
+
+
 def test_windows_hold_the_minimum_of_every_passage():
     hashes = shingles(normalised(sentence(random.Random(2), 70) + " a a a a a a a a a a"))
-    keys, spans, places = passages.compact_windows(hashes, 0, 20)
-    for a in range(len(hashes)):
-        for b in range(a + 20, len(hashes) + 1):
-            assert sum(s <= a and b <= e and a <= c < b for (s, e), c in zip(spans, places)) == 1
+    for f in range(3):
+        keys, places = passages.compact_windows(hashes, f, 20)
+        values = passages.mixed(hashes, 31 + f)
+        runs = [range(a, a + n) for n in (20, 31) for a in range(len(hashes) - n + 1)]
+        lowest = [min(values[k] for k in run) for run in runs]
+        assert all(any(c in run and values[c] == low for c in places) for run, low in zip(runs, lowest))
+        assert set(keys) == set(lowest) and len(places) < len(hashes) / 3
 
 
 def test_main_text_leaves_page_furniture_out(spark):
