@@ -58,23 +58,16 @@ class RevisionMerge:
             batch.unpersist()
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        touched = [tuple(r) for r in batch.select(*FEED_DAY).distinct().collect()]
-        if not touched:
+        dates = [r[0] for r in batch.select("service_date").distinct().collect()]
+        if not dates:
             return
-        newest_in_batch = batch.groupBy(*FEED_DAY).agg(F.max("extracted_at").alias("batch_latest"))
+        newest_in_batch = broadcast_if_small(batch.groupBy(*FEED_DAY).agg(F.max("extracted_at").alias("batch_latest")))
         sink_daily_partitions(
             batch.withColumn("batch_id", F.lit(batch_id)), self.log, by=("service_date", "feed_key", "batch_id")
         )
-        dates = sorted({d for d, _ in touched})
-        feeds = sorted({f for _, f in touched if f is not None})
-        feed_match = F.col("feed_key").isin(feeds)
-        if any(f is None for _, f in touched):
-            feed_match = feed_match | F.col("feed_key").isNull()
-        logged = (
-            self.spark.read.schema(LOG_SCHEMA)
-            .parquet(self.log)
-            .where(F.col("service_date").isin(dates) & feed_match)
-        )
+        # The days prune the log's folders; the join leaves the feed-days that the batch touches.
+        logged = self.spark.read.schema(LOG_SCHEMA).parquet(self.log).where(F.col("service_date").isin(dates))
+        logged = join_null_safe(logged, newest_in_batch, FEED_DAY, "left_semi", null_safe=("feed_key",))
         latest = logged.groupBy(*FEED_DAY).agg(F.max("extracted_at").alias("latest"))
         newer = join_null_safe(latest, newest_in_batch, FEED_DAY, null_safe=("feed_key",))
         apply = broadcast_if_small(newer.where(F.col("batch_latest") >= F.col("latest")).select(*FEED_DAY, "latest"))
