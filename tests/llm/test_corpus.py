@@ -215,6 +215,17 @@ def test_rows_that_share_an_id_but_not_a_text_are_kept(spark, odd):
     assert near_duplicates.duplicate_classes(odd.limit(0)).count() == 0
 
 
+def test_personal_data_of_documents_is_counted_by_kind(spark, tmp_path):
+    # Addresses made up for the test.
+    rows = [(1, "to a@b.example, c@d.example or 10.0.0.1"), (2, None), (3, "none")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = personal_data.document_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [tuple(r)[1:5] for r in found] == [(2, 1, 0, 0), (0, 0, 0, 0), (0, 0, 0, 0)]
+    listed = "email:3:14,email:16:27,ip:31:39"
+    assert [r.spans for r in found] == [listed, "", ""]
+    assert [r.base_sha256 for r in found] == [hashlib.sha256(s.encode()).hexdigest() for s in (listed, "", "")]
+
+
 def test_passages_that_repeat_are_found_and_others_left(spark, odd):
     rng = random.Random(4)
     shared, edited, short = sentence(rng, 55), sentence(rng, 80), sentence(rng, 30)
