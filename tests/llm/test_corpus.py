@@ -243,6 +243,25 @@ def test_passages_that_repeat_are_found_and_others_left(spark, odd):
     assert passages.repeated_passages(odd).count() == 0
 
 
+@pytest.mark.parametrize("block_places", [passages.BLOCK_PLACES, 10])
+def test_passages_are_found_behind_many_edited_variants(spark, monkeypatch, block_places):
+    monkeypatch.setattr(passages, "BLOCK_PLACES", block_places)  # small: compared in blocks
+    rng = random.Random(9)
+    rows, copies = [], []
+    for first in range(0, 600, 60):
+        shared = sentence(rng, 60)
+        for k in range(50):
+            words = shared.split()
+            at = rng.randrange(10, 45)
+            words[at] = words[rng.choice([p for p in range(10, 50) if abs(p - at) >= 5])] = f"edit{first + k}"
+            rows.append((first + k, f"{sentence(rng, 30)} {' '.join(words)} {sentence(rng, 30)}"))
+        rows += [(first + k, f"{sentence(rng, 30)} {shared} {sentence(rng, 30)}") for k in (50, 51)]
+        copies.append((first + 51, first + 50))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    exact = {(r.doc_id, r.other_doc_id) for r in found if r.similarity == 1 and r.n_words >= 60}
+    assert exact >= set(copies)
+
+
 def test_passages_are_found_in_texts_that_repeat_them():
     rng = random.Random(5)
     line, phrase = sentence(rng, 60), sentence(rng, 8)
