@@ -35,17 +35,29 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 OUTSIDE = frozenset("head title nav header footer aside form button dialog menu".split())
 OUTSIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
-# Words of a class or id that mark page furniture.
+# A class or id marks page furniture if it has such a word and no others but those that say where it stands.
 FURNITURE = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|popup|modal|newsletter|"
-    r"subscribe|subscription|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side-bar|footer|header|masthead|toolbar|"
-    r"comments?|disqus|replies|respond|related|recommended|share|sharing|social|widget|pagination|pager|login|signup)"
-    r"(?![a-z])"
+    r"ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|popup|modal|newsletter|"
+    r"subscribe|subscription|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|header|masthead|toolbar|"
+    r"comments?|disqus|replies|respond|related|recommended|share|sharing|social|widget|pagination|pager|login|signup"
+)
+PLACE = re.compile(
+    r"site|page|global|main|top|bottom|left|right|primary|secondary|sticky|fixed|mobile|desktop|post|posts|entry|article|"
+    r"container|wrapper|wrap|inner|outer|box|bar|block|area|list|section|slot|unit|links?|buttons?|icons?|form|thread|\d*"
 )
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 SPACE = re.compile(r"\s+")
 
 
+def _marks_furniture(token: str, in_article: bool) -> bool:
+    """Whether one class or id, in lower case, names page furniture; headers of an article, post or entry don't."""
+    words = re.split(r"[^a-z0-9]+", token.replace("side-bar", "sidebar"))
+    named = {w for w in words if FURNITURE.fullmatch(w)}
+    if named == {"header"} and (in_article or {"article", "post", "entry"} & set(words)):
+        return False
+    return bool(named) and all(w in named or PLACE.fullmatch(w) for w in words)
+
+
 def _outside(name: str, attributes: str, in_article: bool) -> bool:
     """Whether an element is page furniture. A header within an article holds its headline."""
     if name in OUTSIDE and not (name == "header" and in_article):
@@ -56,16 +68,17 @@ def _outside(name: str, attributes: str, in_article: bool) -> bool:
         key, value = key.lower(), value.strip("\"'").lower()
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value in OUTSIDE_ROLES:
             return True
-        if key in ("class", "id") and FURNITURE.search(value) and not (in_article and value == "header"):
+        if key in ("class", "id") and any(_marks_furniture(token, in_article) for token in value.split()):
             return True
     return False
 
 
-def lines_of(page: str) -> list[tuple[str, int, bool]]:
+def lines_of(page: str, spare: tuple[str, ...] = ("main",)) -> list[tuple[str, int, bool]]:
     """The page's lines as (text, characters outside furniture and links, within an article).
 
     Furniture has length 0. An end tag closes the nearest open element of its name and
-    what is open inside that; one without a start tag only ends the line.
+    what is open inside that; one without a start tag only ends the line. What surrounds an
+    element named in ``spare`` isn't furniture from there on.
     """
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
@@ -114,6 +127,8 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
                 names[name] -= 1
                 outside -= stack.pop()[1]
             if not attributes.endswith("/"):
+                if outside and name in spare:
+                    stack, outside = [(open_, False) for open_, _ in stack], 0
                 began = _outside(name, attributes, names.get("article", 0) > 0)
                 stack.append((name, began))
                 names[name] = names.get(name, 0) + 1
@@ -130,6 +145,8 @@ def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
     Furniture inside the main text is left out and doesn't end it.
     """
     lines = lines_of(page)
+    if not any(size for _, size, _ in lines):  # an article may stand in what looks like furniture
+        lines = lines_of(page, ("main", "article"))
     marked = any(main and size for _, size, main in lines)
     lines = [(text, size) for text, size, main in lines if main or not marked]
     sizes = np.array([size for _, size in lines])

@@ -295,6 +295,13 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert [r.text for r in html_text.extract_text(df).orderBy("page_id").collect()][:2] == ["", ""]
 
 
+def test_main_text_keeps_headers_and_wrappers_of_articles():
+    article = '<article><header class="entry-header"><h1>Title</h1></header><p>Text.</article>'
+    wrappers = ('<div class="content has-sidebar">', '<div class="widget">', "<form>")
+    assert [html_text.main_text(w + article) for w in wrappers] == ["Title\nText."] * 3
+    assert html_text.main_text('<div class="site-footer">' + "Some words. " * 9 + "</div>") == ""
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 200])
 def test_benchmark_windows_match_brute_force(spark, odd, monkeypatch, part_bytes):
     monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", part_bytes)  # small: several automata
