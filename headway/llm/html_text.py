@@ -3,7 +3,8 @@
 Markup is stripped so that each block element is a line. Text lengths are summed over a
 sliding window of lines; the main text begins where the sums surge and ends where they
 dive to nothing. Lines in elements that never hold main text (menus, headers, footers,
-notices, adverts, forms, comments) and text inside links have no length of their own.
+notices, adverts, forms, comments) are left out. Text inside links has no length of its own,
+except in headings, but stays where it stands within the main text.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 OUTSIDE = frozenset("head title nav header footer aside form button dialog menu".split())
 OUTSIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
 # A class or id marks page furniture if it has such a word and no others but those that say where it stands.
@@ -74,9 +76,9 @@ def _outside(name: str, attributes: str, in_article: bool) -> bool:
 
 
 def lines_of(page: str, spare: tuple[str, ...] = ("main",)) -> list[tuple[str, int, bool]]:
-    """The page's lines as (text, characters outside furniture and links, within an article).
+    """The page's lines outside furniture as (text, characters outside links, within an article).
 
-    Furniture has length 0. An end tag closes the nearest open element of its name and
+    Links in headings count as text. An end tag closes the nearest open element of its name and
     what is open inside that; one without a start tag only ends the line. What surrounds an
     element named in ``spare`` isn't furniture from there on.
     """
@@ -91,9 +93,9 @@ def lines_of(page: str, spare: tuple[str, ...] = ("main",)) -> list[tuple[str, i
         nonlocal linked
         if parts:
             text = SPACE.sub(" ", "".join(parts)).strip()
-            if text:
+            if text and not outside:
                 main = names.get("article", 0) + names.get("main", 0) > 0
-                lines.append((text, 0 if outside else max(0, len(text) - linked), main))
+                lines.append((text, max(0, len(text) - linked), main))
             parts.clear()
         linked = 0
 
@@ -102,7 +104,7 @@ def lines_of(page: str, spare: tuple[str, ...] = ("main",)) -> list[tuple[str, i
         if m.start() > at:
             piece = html.unescape(page[at : m.start()])
             parts.append(piece)
-            if names.get("a"):
+            if names.get("a") and not any(map(names.get, HEADINGS)):
                 linked += len(piece.strip())
         at = m.end()
         name = (m[3] or m[6] or "").lower()
@@ -145,21 +147,23 @@ def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
     Furniture inside the main text is left out and doesn't end it.
     """
     lines = lines_of(page)
-    if not any(size for _, size, _ in lines):  # an article may stand in what looks like furniture
+    if not lines:  # an article may stand in what looks like furniture
         lines = lines_of(page, ("main", "article"))
-    marked = any(main and size for _, size, main in lines)
+    marked = any(main for *_, main in lines)
     lines = [(text, size) for text, size, main in lines if main or not marked]
     sizes = np.array([size for _, size in lines])
     if not sizes.any():
         return ""
     padded = np.r_[sizes, np.zeros(window - 1, int)]
     sums = np.convolve(padded, np.ones(window, int), "valid")  # of each line and those after it
-    kept, inside = [], False
-    for k, (text, size) in enumerate(lines):
-        inside = sums[k] > 0 if inside else size > 0 and (marked or sums[k] >= surge)
-        if inside and size:
-            kept.append(text)
-    return "\n".join(kept)
+    if marked:
+        return "\n".join(text for text, _ in lines)
+    starts = np.flatnonzero((sizes > 0) & (sums >= surge))
+    if not len(starts):
+        return ""
+    # Links between two parts of the text belong to it, however many.
+    last = np.flatnonzero(sizes)[-1]
+    return "\n".join(text for text, _ in lines[starts[0] : last + 1])
 
 
 def extract_text(pages: DataFrame, column: str = "html", keep: list[str] | None = None) -> DataFrame:

@@ -302,6 +302,13 @@ def test_main_text_keeps_headers_and_wrappers_of_articles():
     assert html_text.main_text('<div class="site-footer">' + "Some words. " * 9 + "</div>") == ""
 
 
+def test_main_text_keeps_linked_lines_within_it():
+    lines = ["Title", "Some plain words of text. " * 3 + "End.", "One", "Two", "Three", "Four", "More plain words."]
+    title, first, *links, more = lines
+    body = f"<h1><a href=x>{title}</a></h1><p>{first}<ul>" + "".join(f"<li><a href=x>{k}</a>" for k in links) + f"</ul><p>{more}"
+    assert html_text.main_text(f"<article>{body}</article>") == html_text.main_text(body) == "\n".join(lines)
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 200])
 def test_benchmark_windows_match_brute_force(spark, odd, monkeypatch, part_bytes):
     monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", part_bytes)  # small: several automata
