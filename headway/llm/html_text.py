@@ -141,7 +141,7 @@ def lines_of(page: str, spare: tuple[str, ...] = ("main",)) -> list[tuple[str, i
 
 
 def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
-    """The main text's lines, joined by line feeds; empty if no text surges.
+    """The main text's lines, joined by line feeds. If no text surges, it begins with the longest block.
 
     Where a page marks an article or main element, only its lines count, however short.
     Furniture inside the main text is left out and doesn't end it.
@@ -159,11 +159,13 @@ def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
     if marked:
         return "\n".join(text for text, _ in lines)
     starts = np.flatnonzero((sizes > 0) & (sums >= surge))
-    if not len(starts):
-        return ""
+    start = int(starts[0] if len(starts) else np.argmax(sums))
+    while not len(starts) and start and sizes[start - 1]:
+        start -= 1
+    start += int(np.argmax(sizes[start:] > 0))
     # Links between two parts of the text belong to it, however many.
     last = np.flatnonzero(sizes)[-1]
-    return "\n".join(text for text, _ in lines[starts[0] : last + 1])
+    return "\n".join(text for text, _ in lines[start : last + 1])
 
 
 def extract_text(pages: DataFrame, column: str = "html", keep: list[str] | None = None) -> DataFrame:

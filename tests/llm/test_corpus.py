@@ -309,6 +309,10 @@ def test_main_text_keeps_linked_lines_within_it():
     assert html_text.main_text(f"<article>{body}</article>") == html_text.main_text(body) == "\n".join(lines)
 
 
+def test_main_text_of_short_pages_is_kept():
+    assert html_text.main_text("<ul><li><a href=x>Home</a></ul><h1>Short</h1><p>A few words.") == "Short\nA few words."
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 200])
 def test_benchmark_windows_match_brute_force(spark, odd, monkeypatch, part_bytes):
     monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", part_bytes)  # small: several automata
