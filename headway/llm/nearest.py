@@ -70,24 +70,40 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _search(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
-    """The ``k`` best candidates of each query, and any that tie with the last of them."""
+    """The ``k`` best candidates of each query, repeated ids merged.
+
+    A query whose cells hold fewer than ``k`` is compared with all vectors.
+    """
+    vectors = vectors.sort_by("id")
     asked, ids = (np.asarray(t["id"].to_pylist(), np.int64) for t in (queries, vectors))
     out: list[tuple[np.ndarray, ...]] = []
     if len(asked) and len(ids):
         q, v = _matrix(queries["vector"]), _matrix(vectors["vector"])
         q_unit, v_unit = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (q, v))
         tables = Tables(v_unit)
+        first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+        last = min(k, len(first)) - 1
+
+        def merged(x: np.ndarray) -> np.ndarray:
+            """The largest value of each distinct id."""
+            return x if len(first) == len(ids) else np.maximum.reduceat(x, first, axis=1)
+
         for a in range(0, len(asked), CHUNK):
             part = slice(a, a + CHUNK)
-            allowed = tables.candidates(q_unit[part]) & (asked[part, None] != ids[None])
+            others = asked[part, None] != ids[None]
+            allowed = tables.candidates(q_unit[part]) & others
+            few = merged(allowed).sum(1) < k
+            allowed[few] = others[few]
             # One matrix product costs less than gathering each query's candidates.
             score = np.where(allowed, q_unit[part] @ v_unit.T, -np.inf)
-            worst = -np.partition(-score, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+            worst = -np.partition(-merged(score), last, axis=1)[:, last]
             row, col = np.nonzero(allowed & (score >= worst[:, None] - 1e-12))
             x, y = q[part][row], v[col]
             exact = (x * y).sum(1) / np.sqrt((x * x).sum(1) * (y * y).sum(1))
             order = np.lexsort((ids[col], -exact, row))
             row, col, exact = row[order], col[order], exact[order]
+            once = np.sort(np.unique(np.stack([row, ids[col]]), axis=1, return_index=True)[1])
+            row, col, exact = row[once], col[once], exact[once]
             rank = np.arange(len(row)) - np.searchsorted(row, row)
             best = rank < k
             out.append((asked[part][row[best]], ids[col[best]], exact[best]))

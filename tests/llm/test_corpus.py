@@ -122,6 +122,18 @@ def test_neighbours_reach_nine_in_ten_of_the_exact_ones(spark):
     assert [got[100][r][0] for r in (1, 2)] == [7, 8]
 
 
+def test_neighbours_are_all_found_among_few_vectors_and_repeated_ids(spark):
+    rng = np.random.default_rng(6)
+    kind = "id long, vector array<double>"
+    few = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rng.normal(size=(6, 64)))], kind)
+    assert nearest.nearest_neighbours(few, few).count() == 30
+    x = rng.normal(size=16)
+    rows = [(0, x), *((1, x + 0.01 * rng.normal(size=16)) for _ in range(5)), *((k, x + 0.1 * rng.normal(size=16)) for k in range(2, 9))]
+    near = spark.createDataFrame([(k, v.tolist()) for k, v in rows], kind)
+    found = nearest.nearest_neighbours(near.where("id = 0"), near).orderBy("rank").collect()
+    assert len({r.vec_id for r in found}) == 5 and found[0].vec_id == 1
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     pages = [(k, f"http://a.example/{k}", f"<p>page {k % 40} " + "text " * (k % 40)) for k in range(200)]
     pages += [(200, None, None), (201, "http://a.example/\n", ""), (None, "u", "alone"), (5, "again", pages[5][2])]
