@@ -4,20 +4,23 @@
   feed-day, names are joined to the sketches, and those of a name are merged. No task
   ever holds a group's distinct values.
 * Quantiles use Spark's Greenwald-Khanna based ``percentile_approx``.
-* Frequent (operator, stop) pairs are counted exactly with a partial aggregate and a
-  threshold taken from a scalar subquery of the grand total.
+* Frequent (operator, stop) pairs come from mergeable sketches of bounded size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from headway.functions.calendar import day_type
-from headway.operators.naming import attach_names
+from headway.operators.naming import FEED_DAY, attach_names
 
 # Sketches of 2**14 registers: a relative standard deviation of 0.8 %.
 SKETCH_SIZE = 14
+# Tasks that merge the sketches of all others before the last merge.
+FIRST_MERGES = 128
 
 
 def _distinct_per_name(stop_times: DataFrame, names: DataFrame, value: Column) -> DataFrame:
@@ -54,18 +57,38 @@ def approx_hourly_quantiles(long: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
-def frequent_stops(named_stop_counts: DataFrame, share: float = 0.001) -> DataFrame:
-    """(operator, stop) pairs carrying at least ``share`` of all arrivals, with their counts.
+def frequent_items(rows: DataFrame, item: str, most: int, counters: int, *totals: Column) -> Row | None:
+    """The most frequent values of a string column with their estimated counts, in one pass.
 
-    Counts are exact, so every qualifying pair is returned and no other; the hash
-    aggregate spills to disk when its state outgrows memory, keeping the pass
-    bounded in memory.
+    Returns a row with ``top`` (item and count) and the given aggregates ``totals``, or None
+    without rows. Each task fills a sketch of at most ``counters`` counters. Sketches are
+    merged in two steps, so that no task reads those of all others. Counts are at most about
+    ``4 / counters`` of all rows too high, and never too low.
     """
-    pairs = named_stop_counts.groupBy("name", "stop_id").agg(F.sum("n_arrivals").alias("c"))
-    total = named_stop_counts.agg(F.sum("n_arrivals").alias("t")).scalar()
-    return pairs.where(F.col("c") >= F.lit(share) * total).select(
-        "name", "stop_id", F.col("c").cast("double").alias("est_n")
-    )
+    names = [f"t{k}" for k in range(len(totals))]
+    marked = rows.withColumn("_merge", F.spark_partition_id() % FIRST_MERGES)
+    sketch = F.expr(f"approx_top_k_accumulate(`{item}`, {counters})").alias("_s")
+    first = marked.groupBy("_merge").agg(sketch, *(t.alias(n) for t, n in zip(totals, names)))
+    merged = first.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(_s, {counters})").alias("_s"), *(F.sum(n).alias(n) for n in names))
+    return merged.select(F.expr(f"approx_top_k_estimate(_s, {most})").alias("top"), *names).first()
+
+
+def frequent_stops(stop_times: DataFrame, names: DataFrame, share: float = 0.001) -> DataFrame:
+    """(operator, stop) pairs with at least ``share`` of all arrivals, in one pass of bounded memory.
+
+    Every such pair is returned, and none with less than nine tenths of that share. ``est_n``
+    is at most a tenth of it off.
+    """
+    spark = stop_times.sparkSession
+    arrivals = attach_names(stop_times.where("stop_sequence is not null").select(*FEED_DAY, "stop_id"), names)
+    # Operator and stop in one string; the length of the name tells where it ends.
+    pair = F.concat(F.length("name").cast("string"), F.lit(":"), "name", "stop_id").alias("pair")
+    counters = min(1_000_000, max(1024, math.ceil(100 / share)))
+    found = frequent_items(arrivals.select(pair), "pair", math.ceil(1.2 / share), counters, F.count("*"))
+    top = [(r["item"], float(r["count"])) for r in found["top"] if r["count"] >= 0.95 * share * found["t0"]] if found else []
+    at, size = F.instr("pair", ":"), F.split_part("pair", F.lit(":"), F.lit(1)).cast("int")
+    name, stop = F.substr("pair", at + 1, size), F.substr("pair", at + 1 + size)
+    return spark.createDataFrame(top, "pair string, est_n double").select(name.alias("name"), stop.alias("stop_id"), "est_n")
 
 
 def sampled_arrival_estimate(

@@ -8,7 +8,7 @@ quarantine operators set those rows aside instead of losing them silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.operators.joins import broadcast_if_small, join_null_safe
@@ -48,6 +48,32 @@ def unnamed_stop_times(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     return join_null_safe(stop_times, feed_name_dimension(trips), FEED_DAY, "left_anti", null_safe=("feed_key",))
 
 
+def last_known_names(trips: DataFrame) -> DataFrame:
+    """Feed names with the dates on which each is the latest known.
+
+    Returns feed_key, name, named_on and until: the feed's next date with a name, or NULL.
+    """
+    known = feed_names(trips)
+    dates = known.select("feed_key", "service_date").distinct()
+    until = F.lead("service_date").over(Window.partitionBy("feed_key").orderBy("service_date"))
+    named = join_null_safe(known, dates.withColumn("until", until), FEED_DAY, null_safe=("feed_key",))
+    return named.select("feed_key", "name", F.col("service_date").alias("named_on"), "until")
+
+
+def name_by_last_known(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """Stop times with the names of the latest trips snapshot that names their feed.
+
+    Adds name and named_on; both are NULL where no snapshot up to the service day does. Each
+    row meets exactly one range of dates, so the stop times are joined once, and not shuffled
+    while the names are small.
+    """
+    s, n = stop_times.alias("s"), broadcast_if_small(last_known_names(trips)).alias("n")
+    since = F.col("s.service_date") >= F.col("n.named_on")
+    before = F.col("n.until").isNull() | (F.col("s.service_date") < F.col("n.until"))
+    found = s.join(n, F.col("s.feed_key").eqNullSafe(F.col("n.feed_key")) & since & before, "left")
+    return found.select("s.*", "n.name", "n.named_on")
+
+
 def district_crosswalk(organizations: DataFrame) -> DataFrame:
     """Distinct (name, caltrans_district) pairs, values exactly as stored.
 

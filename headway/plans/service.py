@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.functions.calendar import service_calendar
 from headway.operators import arrivals as A
+from headway.operators import movements as M
 from headway.operators import service as S
+from headway.operators import summary as U
 from headway.operators.quality import latest_call_per_stop
 from headway.operators.rollups import feed_hour_rollup, feed_stop_rollup
 from headway.plans.arrivals import _plan
-from headway.sources.tables import DEFAULT_WEEK, TransitTables
+from headway.sources.tables import DEFAULT_WEEK, FULL_SPAN, TransitTables
 
 WEEK_BEFORE = ("2024-04-08", "2024-04-14")
 
@@ -48,3 +51,38 @@ def stop_service_map(spark: SparkSession, base: str, period=None) -> DataFrame:
 def fill_untimed_arrivals(spark: SparkSession, base: str) -> DataFrame:
     """Estimated times for the calls that hourly counts would lose."""
     return S.fill_untimed_arrivals(latest_call_per_stop(TransitTables(spark, base).stop_times()))
+
+
+def vehicles_in_service(spark: SparkSession, base: str, period=None) -> DataFrame:
+    """Each operator's need of vehicles and staff per day."""
+    p = _plan(spark, base, period)
+    return M.vehicles_in_service(p.stop_times, p.names)
+
+
+def service_breaks(spark: SparkSession, base: str, period=None, minutes: int = 60) -> DataFrame:
+    """Each operator's breaks in service, nights and weekends included."""
+    p = _plan(spark, base, period)
+    return M.service_breaks(p.stop_times, p.names, minutes)
+
+
+def trip_stop_patterns(spark: SparkSession, base: str, period=None) -> DataFrame:
+    """Each route's main stop pattern, variants and short turns."""
+    p = _plan(spark, base, period)
+    return M.trip_stop_patterns(p.stop_times, p.tables.trips(p.period))
+
+
+def transfer_points(spark: SparkSession, base: str, period=None, metres: float = 200) -> DataFrame:
+    """Where riders can change between operators on foot."""
+    return M.transfer_points(stop_service_map(spark, base, period), metres)
+
+
+def arrival_totals_by_level(spark: SparkSession, base: str, period=None) -> DataFrame:
+    """The report's summary: totals per operator, district and state."""
+    p = _plan(spark, base, period)
+    return U.arrival_totals_by_level(p.rollup, p.names, p.crosswalk())
+
+
+def unusual_service_days(spark: SparkSession, base: str, period=None) -> DataFrame:
+    """Days with far more or fewer arrivals than usual, such as cuts or broken snapshots."""
+    p = _plan(spark, base, period, default=FULL_SPAN)
+    return U.unusual_service_days(A.daily_operator_totals(p.rollup, p.names), service_calendar(spark, p.period))

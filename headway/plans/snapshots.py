@@ -7,6 +7,8 @@ what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from headway.operators.naming import (
     attach_names,
     district_crosswalk,
     feed_names,
+    name_by_last_known,
     name_stop_times,
     unnamed_stop_times,
 )
@@ -98,17 +101,39 @@ def store_named_period(
 
 
 def quarantine_unnamed_stop_times(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Store the stop-time rows no trips snapshot names, which the name join would drop.
+    """Store the stop-time rows no trips snapshot names apart from the named ones.
 
-    The whole table is replaced: a row whose feed has been named since leaves it.
+    The name join would drop them. Both tables are replaced: a row whose feed has been named
+    since moves to ``named_stop_times``. Returns the rows set aside.
     """
     t = TransitTables(spark, base)
     target = out or fresh_folder(spark, "unnamed_stop_times")
-    rows = unnamed_stop_times(t.stop_times(), t.trips()).select(*STOP_TIME_COLUMNS)
-    sink_table(rows, f"{target}/unnamed_stop_times")
+    stop_times, trips = t.stop_times(), t.trips()
+    sink_table(name_stop_times(stop_times, trips).select(*NAMED_COLUMNS), f"{target}/named_stop_times")
+    sink_table(unnamed_stop_times(stop_times, trips).select(*STOP_TIME_COLUMNS), f"{target}/unnamed_stop_times")
     return spark.read.parquet(f"{target}/unnamed_stop_times")
 
 
+def ingest_with_last_known_names(
+    spark: SparkSession, base: str, period=None, trips: DataFrame | None = None, out: str | None = None
+) -> DataFrame:
+    """``ingest_period`` that bridges gaps in the trips snapshots with a feed's last known names.
+
+    ``trips`` may replace the data set's. Named rows are stored by service day with the date
+    their name is from, rows without any known name in ``unnamed_stop_times``.
+    """
+    p = as_period(period)
+    t = TransitTables(spark, base)
+    target = out or fresh_folder(spark, "ingest_with_last_known_names")
+    known = (t.trips() if trips is None else trips).where(F.col("service_date") <= F.lit(p.end))
+    rows = name_by_last_known(t.stop_times(p).select(*STOP_TIME_COLUMNS), known)
+    named = rows.where("named_on is not null")
+    sink_days(named, f"{target}/named_stop_times", p)
+    sink_days(rows.where("named_on is null").select(*STOP_TIME_COLUMNS), f"{target}/unnamed_stop_times", p)
+    stored = spark.read.schema(named.schema).parquet(f"{target}/named_stop_times")
+    return stored.where(p.contains()).select(*named.columns)
+
+
 def stop_times_quality(spark: SparkSession, base: str) -> DataFrame:
     """Per feed-day profile of the stop-time snapshots."""
     t = TransitTables(spark, base)
@@ -219,10 +244,10 @@ def revision_impact(spark: SparkSession, base: str) -> DataFrame:
     return RV.revision_impact(t.stop_times(), t.stop_time_revisions())
 
 
-def store_daily_tables(plan: ArrivalPlan, target: str) -> None:
-    """Store the dense daily counts and the daily trips, partitioned by service day."""
-    sink_daily_partitions(plan.dense(), f"{target}/daily_counts")
-    sink_daily_partitions(plan.daily_trips(), f"{target}/daily_trips")
+def store_daily_tables(plan: ArrivalPlan, target: str, days: list[dt.date]) -> None:
+    """Replace ``days`` in the stored daily counts and daily trips, also those left without rows."""
+    sink_days(plan.dense(), f"{target}/daily_counts", days)
+    sink_days(plan.daily_trips(), f"{target}/daily_trips", days)
 
 
 def days_in_both(spark: SparkSession, target: str, period: Period) -> set:
@@ -270,11 +295,11 @@ def refresh_after_revisions(spark: SparkSession, base: str, period=None, out: st
     missing = [d for d in p.dates() if d not in have and d not in touched]
     if missing:
         fresh = t.stop_times(p).where(F.col("service_date").isin(missing))
-        store_daily_tables(ArrivalPlan(spark, base, p, stop_times=fresh), target)
+        store_daily_tables(ArrivalPlan(spark, base, p, stop_times=fresh), target, missing)
     if touched:
         day_filter = F.col("service_date").isin(touched)
         revised = RV.apply_stop_time_revisions(t.stop_times(p).where(day_filter), revisions.where(day_filter))
-        store_daily_tables(ArrivalPlan(spark, base, p, stop_times=revised), target)
+        store_daily_tables(ArrivalPlan(spark, base, p, stop_times=revised), target, touched)
 
     long = long_from_daily_tables(spark, target, p, t.organizations(p))
     sink_table(long, f"{target}/arrivals_per_hour")
@@ -328,7 +353,7 @@ def approx_hourly_quantiles(spark: SparkSession, base: str, period=None) -> Data
 def frequent_stops(spark: SparkSession, base: str, period=None, share: float = 0.001) -> DataFrame:
     """(operator, stop) pairs carrying at least ``share`` of all arrivals."""
     p = _plan(spark, base, period)
-    return E.frequent_stops(attach_names(feed_stop_rollup(p.stop_times), p.names), share)
+    return E.frequent_stops(p.stop_times, p.names, share)
 
 
 def sampled_arrival_estimate(

@@ -208,11 +208,3 @@ JOIN (SELECT DISTINCT service_date, feed_key, trip_id, route_id FROM trips WHERE
 WHERE n.arrival_hour IS NOT NULL
 GROUP BY ALL"""
 )
-
-FREQUENT_STOPS_SQL = _with(
-    """
-SELECT name, stop_id, CAST(c AS DOUBLE) AS est_n
-FROM (SELECT name, stop_id, count(stop_sequence) AS c FROM named GROUP BY ALL) pairs
-WHERE CAST(c AS DOUBLE) >= CAST(0.001 AS DOUBLE) * CAST((SELECT sum(c) FROM (
-  SELECT count(stop_sequence) AS c FROM named GROUP BY name, stop_id)) AS DOUBLE)"""
-)

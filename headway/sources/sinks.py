@@ -7,24 +7,27 @@ the written DataFrame are replaced and every other partition is left intact.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from headway.sources.tables import Period
 
 
-def sink_days(df: DataFrame, path: str, period: Period) -> None:
-    """Write ``df`` by service day, replacing every day of ``period``.
+def sink_days(df: DataFrame, path: str, days: Period | Iterable[dt.date]) -> None:
+    """Write ``df`` by service day, replacing every one of ``days``.
 
     A day that has no rows any more is replaced by an empty one. Which days those are
     comes from counts taken while the rows are written, so nothing is read twice.
     """
     seen = Observation()
-    days = {d.isoformat(): d for d in period.dates()}
-    counts = [F.count_if(F.col("service_date") == F.lit(d)).alias(iso) for iso, d in days.items()]
+    dates = {d.isoformat(): d for d in (days.dates() if isinstance(days, Period) else days)}
+    counts = [F.count_if(F.col("service_date") == F.lit(d)).alias(iso) for iso, d in dates.items()]
     sink_daily_partitions(df.observe(seen, *counts), path)
     empty = df.drop("service_date").limit(0)
-    for iso in (iso for iso in days if not seen.get[iso]):
+    for iso in (iso for iso in dates if not seen.get[iso]):
         empty.write.mode("overwrite").parquet(f"{path}/service_date={iso}")
 
 

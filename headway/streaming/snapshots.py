@@ -20,6 +20,7 @@ long-running job sees the tables as they are then.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from headway.operators.joins import join_null_safe
 from headway.operators.naming import FEED_DAY, attach_names, district_crosswalk, feed_name_dimension
 from headway.operators.rollups import TRIP_HOUR_KEYS, trip_hour_rollup
 from headway.schemas import STOP_TIME_COLUMNS, STOP_TIMES
-from headway.sources.sinks import sink_daily_partitions, sink_table
+from headway.sources.sinks import sink_daily_partitions, sink_days, sink_table
 from headway.sources.tables import Period
 
 NAMED_COLUMNS = [*STOP_TIME_COLUMNS, "name"]
@@ -132,19 +133,19 @@ class LiveArrivals:
             changed = changed.union(attach_names(unnamed, names).select("service_date"))
         days = sorted(r[0] for r in changed.distinct().collect())
         if days:
-            self.refresh_days(stored.where(F.col("service_date").isin(days)), names)
+            self.refresh_days(stored.where(F.col("service_date").isin(days)), names, days)
             self.rebuild_long()
         feed_days = stored.select(*FEED_DAY).distinct()
         sink_table(join_null_safe(feed_days, names, FEED_DAY, "left_anti", null_safe=("feed_key",)), f"{self.store}/unnamed/{batch_id}")
 
-    def refresh_days(self, stored: DataFrame, names: DataFrame) -> None:
-        """Recompute the daily tables of the days whose stored rollups are given."""
+    def refresh_days(self, stored: DataFrame, names: DataFrame, days: list[dt.date]) -> None:
+        """Recompute the daily tables of ``days`` from their stored rollups."""
         merged = stored.groupBy(*TRIP_HOUR_KEYS).agg(
             F.sum("n_arrivals").alias("n_arrivals"), F.sum("n_rows").alias("n_rows")
         )
         dense = A.daily_hourly_arrivals(A.daily_arrival_counts(merged, names))
-        sink_daily_partitions(dense, f"{self.store}/daily_counts")
-        sink_daily_partitions(A.distinct_daily_trips(merged, names), f"{self.store}/daily_trips")
+        sink_days(dense, f"{self.store}/daily_counts", days)
+        sink_days(A.distinct_daily_trips(merged, names), f"{self.store}/daily_trips", days)
 
     def rebuild_long(self) -> None:
         dense = self.spark.read.parquet(f"{self.store}/daily_counts").where(self.period.contains())
