@@ -33,7 +33,6 @@ FREQUENT_PAIRS = 1 << 20
 
 INNER_SPACE = re.compile(r"(?<=\S) (?!\Z)")
 WIDE_SPACE = re.compile(r"\A |\s | \Z")
-PLAIN = re.compile(r"\S+")
 TOTALS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -133,12 +132,14 @@ class Aligner:
         words = [words_of(t) if t else [] for t in many]
         flat = [w for ws in words for w in ws]
         new = list(dict.fromkeys(w for w in flat if w not in self.at))
-        plain = [w for w in new if PLAIN.fullmatch(w)]
-        for k in range(0, len(plain), JOINED_WORDS):
-            self._add(plain[k : k + JOINED_WORDS])
-        for w in new:
-            if w not in self.at:
-                self._add([w])
+        # A text's last word may end in white space, which would merge with the next word's space.
+        inner = [w for w in new if not w[-1].isspace()]
+        for k in range(0, len(inner), JOINED_WORDS):
+            self._add(inner[k : k + JOINED_WORDS])
+        if len(inner) < len(new):
+            for w in new:
+                if w[-1].isspace():
+                    self._add([w])
         places = np.fromiter(map(self.at.__getitem__, flat), np.int64, len(flat))
         sizes = np.array([len(w) for w in words])
         return places, sizes, _sums((self.tables()[0][places, 0] < 0).astype(np.int64), sizes) == 0
@@ -253,7 +254,7 @@ def link_counts(docs: DataFrame, path_a: str, path_b: str, text: str = "text") -
                 n = np.bincount(inverse, times[owner], len(keys)).astype(np.int64)
                 yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(n, pa.int64())], ["link", "n"])
 
-    counts = docs.select(text).mapInArrow(run, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+    counts = docs.select(text).mapInArrow(run, "link long, n long").groupBy("link").agg(F.sum("n").alias("n")).checkpoint()
     most = counts.groupBy((F.col("link") % width).alias("b")).agg(F.max("n").alias("most"))
     return counts.join(most, F.col("link") % width == F.col("b")).select("link", "n", (F.col("n") == F.col("most")).alias("best"))
 

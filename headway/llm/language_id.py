@@ -7,6 +7,9 @@ from its place in the profile, or the most possible if the profile lacks it.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +24,10 @@ UNKNOWN_LANGUAGE = "und"
 # An n-gram of up to three letters in one integer; 0 stands for a word's edge.
 LETTER_BITS = 21
 
+# Text whose n-grams are held at once, at about a hundred bytes a letter.
+BLOCK_LETTERS = 1 << 18
+SPACE = re.compile(r"\s")
+
 _letters: list[np.ndarray] = []
 
 
@@ -42,6 +49,16 @@ def ngrams(text: str) -> np.ndarray:
     return np.concatenate([one[one > 0], two, three[one[1:-1] > 0]])
 
 
+def ngram_blocks(text: str, most: int = BLOCK_LETTERS) -> Iterator[np.ndarray]:
+    """:func:`ngrams` of a text in blocks of about ``most`` characters, cut at white space."""
+    at = 0
+    while at < len(text):
+        cut = SPACE.search(text, at + most)
+        end = cut.end() if cut else len(text)
+        yield ngrams(text[at:end])
+        at = end
+
+
 def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[int]]:
     """The ``size`` most frequent n-grams of each non-null ``lang``, over all rows.
 
@@ -54,9 +71,13 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[
             by_lang: dict[str, list[str]] = {}
             for lang, text in zip(batch.column("lang").to_pylist(), texts(batch, "text")):
                 by_lang.setdefault(lang, []).append(text)
-            parts = [(lang, *np.unique(ngrams("\n".join(t)), return_counts=True)) for lang, t in by_lang.items()]
+            parts = [
+                (lang, *np.unique(grams, return_counts=True))
+                for lang, t in by_lang.items()
+                for grams in ngram_blocks("\n".join(t))
+            ]
             langs = [lang for lang, codes, _ in parts for _ in range(len(codes))]
-            codes, counts = (np.concatenate([p[k] for p in parts]).astype(np.int64) for k in (1, 2))
+            codes, counts = (np.concatenate([np.empty(0, np.int64), *(p[k] for p in parts)]) for k in (1, 2))
             return pa.record_batch([pa.array(langs, pa.string()), codes, counts], ["lang", "gram", "n"])
 
         return step
@@ -84,12 +105,14 @@ class Ranker:
 
     def predict(self, text: str) -> tuple[str, float]:
         """The nearest language and how much nearer it is than the farthest possible, 0 to 1."""
-        found = ngrams(text) if text else np.empty(0, np.int64)
-        if not len(found) or not self.langs:
+        counts, any_letter = np.zeros(len(self.grams), np.int64), False
+        for found in ngram_blocks(text) if self.langs else ():
+            any_letter |= len(found) > 0
+            at = np.searchsorted(self.grams, found)
+            at[at == len(self.grams)] = 0
+            counts += np.bincount(at[self.grams[at] == found], minlength=len(self.grams))
+        if not any_letter:
             return UNKNOWN_LANGUAGE, 0.0
-        at = np.searchsorted(self.grams, found)
-        at[at == len(self.grams)] = 0
-        counts = np.bincount(at[self.grams[at] == found], minlength=len(self.grams))
         ranked = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)][: self.most]
         if not len(ranked):
             return self.langs[0], 0.0

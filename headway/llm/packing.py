@@ -41,8 +41,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, e
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows: list[tuple] = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), texts(batch, "text")):
-                ids = encoder.text(text) + end
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.texts(texts(batch, "text"))):
+                ids += end
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc, k, at // 4, len(part) // 4, part))

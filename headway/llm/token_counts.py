@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from headway.llm.batches import map_text, read_columns, texts, tokenizer_file
 from headway.llm.tokens import word_ids
+from headway.operators.estimates import frequent_items
 
 # Entries of the broadcast table (under 2 MB) and counters of the sketch behind it.
 FREQUENT_WORDS = 20_000
@@ -25,14 +26,13 @@ FREQUENT_WORD_CHARS = 48
 def frequent_words(docs: DataFrame, text: str = "text", most: int = FREQUENT_WORDS) -> list[str]:
     """The ``most`` most frequent white-space separated words of all texts, roughly.
 
-    One pass over the corpus. Each task keeps a sketch of fixed size; errors in it only
-    change which words the second tier has to encode.
+    One pass over the corpus. Each task keeps a sketch of fixed size, and the sketches are
+    merged in two steps; errors in them only change which words the second tier has to encode.
     """
-    words = docs.select(F.explode(F.split(text, r"[ \t\n\r]+")).alias("w")).where(
-        (F.length("w") > 0) & (F.length("w") <= FREQUENT_WORD_CHARS)
-    )
-    top = words.agg(F.expr(f"approx_top_k(w, {most}, {SKETCH_ITEMS})").alias("top")).first()["top"]
-    return [x["item"] for x in top or []]
+    words = docs.select(F.explode(F.split(text, r"[ \t\n\r]+")).alias("w"))
+    words = words.where((F.length("w") > 0) & (F.length("w") <= FREQUENT_WORD_CHARS))
+    found = frequent_items(words, "w", most, SKETCH_ITEMS)
+    return [x["item"] for x in found["top"]] if found else []
 
 
 def count_tokens(
@@ -44,27 +44,25 @@ def count_tokens(
     counted like any other; other columns are not read. An empty table gives no rows.
     """
     words = frequent_words(docs, text) if frequent is None else frequent
-    ids = [word_ids(tokenizer).word(w.encode()) for w in words]
-    table = docs.sparkSession.sparkContext.broadcast(
-        ("\n".join(words).encode(), bytes(min(len(i) // 4, 255) for i in ids))
-    )
+    ids = word_ids(tokenizer).encode_words(w.encode() for w in words)
+    table = docs.sparkSession.sparkContext.broadcast((b"\n".join(ids), bytes(min(len(i) // 4, 255) for i in ids.values())))
 
     def make():
         packed, lengths = table.value
         # A length of 255 may be cut short, so such words are left to the second tier.
         first = {w: n for w, n in zip(packed.split(b"\n"), lengths) if n < 255}
-        second = word_ids(tokenizer).word
+        second = word_ids(tokenizer)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            sizes, counts = [], []
-            for t in texts(batch, text):
-                raw = t.encode()
-                words = raw.split()
-                found = list(map(first.get, words))
-                if None in found:
-                    found = [len(second(w)) // 4 if n is None else n for w, n in zip(words, found)]
-                sizes.append(len(raw))
-                counts.append(sum(found))
+            many = [t.encode() for t in texts(batch, text)]
+            words = [raw.split() for raw in many]
+            found = [list(map(first.get, ws)) for ws in words]
+            missed = {w for ws, ns in zip(words, found) if None in ns for w, n in zip(ws, ns) if n is None}
+            ids = {w: second.words[w] for w in missed if w in second.words}
+            ids |= second.encode_words(w for w in missed if w not in ids)
+            rest = {w: len(i) // 4 for w, i in ids.items()}
+            sizes = [len(raw) for raw in many]
+            counts = [sum([rest[w] if n is None else n for w, n in zip(ws, ns)]) for ws, ns in zip(words, found)]
             return pa.record_batch(
                 [batch.column(id_col), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64())],
                 [id_col, "n_bytes", "n_tokens"],

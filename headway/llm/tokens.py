@@ -1,10 +1,10 @@
 """Word-wise tokenizing with bounded caches in each Python worker.
 
 A tokenizer that drops white space never merges across it, so a text's ids are the ids
-of its white-space separated words in turn, and a word's those of its letter runs, digits
-and symbol runs. Words repeat, texts don't: looking them up costs a small part of encoding
-whole texts. Words with letters beyond Western European ones go through the tokenizer
-whole, as do its special strings.
+of its white-space separated words in turn. Words repeat, texts don't: looking them up costs
+a small part of encoding whole texts. The words that a slice of texts adds are joined and
+encoded in a few calls, and cut apart by the bytes their tokens stand for. Words with letters
+beyond Western European ones, and special strings, are encoded one by one.
 """
 
 from __future__ import annotations
@@ -12,84 +12,95 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterable
 
-# Words, and parts of words, that a worker keeps at most. Frequent ones come early and so
-# are kept; after as many misses again the cache starts afresh, which costs time only.
-CACHE_WORDS = 400_000
+import numpy as np
+
+# What a worker keeps at most, in bytes of words and ids with their overhead. Frequent words
+# come early and so are kept; after as many misses again the cache starts afresh, which costs
+# time only.
+CACHE_BYTES, ENTRY_BYTES = 40 << 20, 180
 # Longer words are encoded but not kept.
 CACHE_WORD_BYTES = 64
+# Words joined for one call.
+JOINED_WORDS = 2000
 
-LETTERS = "a-zß-öø-ÿ"
+# Changing these words' case doesn't change the length of their UTF-8 form.
 SIMPLE_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
-PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^\s{LETTERS}0-9]+")
-# Holds every kind of part, to compare the cached path with the tokenizer's own.
+# Holds many kinds of words, to compare the cached path with the tokenizer's own.
 PROBE = "It's 3 o'clock--we'll see\tÉTÉ, größe!? 'tis <|x|> a1b2 ***'s\nSeñor über 2024."
 
 _caches: dict[str, "WordIds"] = {}
 
 
-class Bounded(dict):
-    """A cache that stops growing at a bound, and empties after as many misses again."""
-
-    misses = 0
-
-    def keep(self, key, value) -> None:
-        self.misses += 1
-        if self.misses > 2 * CACHE_WORDS:
-            self.clear()
-            self.misses = 0
-        if len(self) < CACHE_WORDS and len(key) <= CACHE_WORD_BYTES:
-            self[key] = value
-
-
 class WordIds:
     """Ids of UTF-8 words as little-endian 32-bit integers."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        accented = [chr(c) for c in range(0xDF, 0x100)]
-        self.letters = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in accented})
-        self.words, self.parts = Bounded(), Bounded()
-        if self.text(PROBE) != self._encode(PROBE):
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(1 + max(vocabulary.values()), np.int64)
+        for token, k in vocabulary.items():
+            self.sizes[k] = len(token.removesuffix("</w>"))
+        self.words: dict[bytes, bytes] = {}
+        self.held = self.missed = 0
+        if self.texts([PROBE])[0] != self._encode([PROBE])[0]:
             raise ValueError(f"{path} can't be used by the word: it keeps white space or splits words otherwise")
 
-    def _encode(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            ids = array("I", [t.id for t in self.model.tokenize(part.translate(self.letters))]).tobytes()
-            self.parts.keep(part, ids)
-        return ids
-
-    def word(self, word: bytes) -> bytes:
-        """Ids of one word that the cache may lack."""
-        ids = self.words.get(word)
-        if ids is None:
+    def _encode(self, many: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(many, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _encode_joined(self, words: list[str]) -> list[bytes]:
+        ids = self._encode([" ".join(words)])[0]
+        reached = np.cumsum(self.sizes[np.frombuffer(ids, np.uint32)])
+        ends = np.cumsum([len(w.encode()) for w in words])
+        cuts = np.searchsorted(reached, ends)
+        if len(reached) == 0 or reached[-1] != ends[-1] or (reached[cuts] != ends).any():
+            return self._encode(words)
+        cuts = [0, *(4 * cuts + 4).tolist()]
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
+        """The ids of words that the cache lacks; they are kept as far as it has room."""
+        simple: list[str] = []
+        other: list[str] = []
+        for word in dict.fromkeys(words):
             text = word.decode()
-            if SIMPLE_WORD.fullmatch(text) and not any(s in text for s in self.special):
-                ids = b"".join(map(self._part, PARTS.findall(text.lower())))
-            else:
-                ids = self._encode(text)
-            self.words.keep(word, ids)
-        return ids
-
-    def text(self, text: str) -> bytes:
-        """Ids of a whole text."""
-        words = text.encode().split()
-        found = list(map(self.words.get, words))
-        if None in found:
-            found = [self.word(w) if ids is None else ids for w, ids in zip(words, found)]
-        return b"".join(found)
+            plain = SIMPLE_WORD.fullmatch(text) and not any(s in text for s in self.special)
+            (simple if plain else other).append(text)
+        ids = self._encode(other)
+        for k in range(0, len(simple), JOINED_WORDS):
+            ids += self._encode_joined(simple[k : k + JOINED_WORDS])
+        found = {w.encode(): i for w, i in zip(other + simple, ids)}
+        self._keep(found)
+        return found
+
+    def _keep(self, found: dict[bytes, bytes]) -> None:
+        size = sum(len(w) + len(i) + ENTRY_BYTES for w, i in found.items() if len(w) <= CACHE_WORD_BYTES)
+        self.missed += size
+        if self.missed > 2 * CACHE_BYTES:
+            self.words.clear()
+            self.held = self.missed = 0
+        if self.held + size <= CACHE_BYTES:
+            self.words.update((w, i) for w, i in found.items() if len(w) <= CACHE_WORD_BYTES)
+            self.held += size
+
+    def texts(self, many: list[str]) -> list[bytes]:
+        """Ids of whole texts."""
+        words = [t.encode().split() for t in many]
+        found = [list(map(self.words.get, ws)) for ws in words]
+        new = self.encode_words(w for ws, ids in zip(words, found) if None in ids for w, i in zip(ws, ids) if i is None)
+        return [
+            b"".join([new[w] if i is None else i for w, i in zip(ws, ids)] if None in ids else ids)
+            for ws, ids in zip(words, found)
+        ]
 
 
 def word_ids(path: str) -> WordIds:
