@@ -30,6 +30,8 @@ DICTIONARY_BYTES = 32 << 10
 # Records from all over an archive, of this many bytes in all, from which its dictionary is built.
 SAMPLE_BYTES = 2 << 20
 LEVEL = 3
+# Tasks that the pages of one payload are dealt to.
+DIGEST_PARTS = 16
 SKIPPABLE = 0x184D2A5D
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:x-page:"
@@ -103,13 +105,18 @@ def with_original(pages: DataFrame) -> DataFrame:
     """``pages`` with ``refers_to``: null, or the smallest page_id of the same payload.
 
     Repeated rows of that smallest page are responses too. Pages without an id refer to
-    one that has an id; where none has, all are responses.
+    one that has an id; where none has, all are responses. Only ids and digests are grouped
+    and joined by payload, and those of a frequent payload are dealt to several tasks.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    pages = pages.withColumn("_sha", F.sha1("html"))
-    first = pages.groupBy("_sha").agg(F.min("page_id").alias("_first"))
-    later = ~F.col("_first").eqNullSafe(F.col("page_id"))
-    return pages.join(first, "_sha").select("page_id", "url", "html", F.when(later, F.col("_first")).alias("refers_to"))
+    keyed = pages.withColumn("_sha", F.sha1("html"))
+    ids = keyed.select(F.col("page_id").alias("_id"), F.col("_sha").alias("_same")).distinct()
+    first = ids.groupBy("_same").agg(F.min("_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    first = first.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(DIGEST_PARTS - 1))))
+    part = F.pmod(F.xxhash64("_id"), F.lit(DIGEST_PARTS)).cast("int").alias("_part")
+    later = ids.select("*", part).join(first, ["_same", "_part"]).where(~F.col("_first").eqNullSafe(F.col("_id")))
+    same = F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("_same"))
+    return keyed.join(later, same, "left").select("page_id", "url", "html", F.col("_first").alias("refers_to"))
 
 
 def write_archives(pages: DataFrame, folder: str, date: dt.datetime | None = None) -> DataFrame:

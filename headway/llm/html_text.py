@@ -21,6 +21,11 @@ from headway.llm.batches import map_text, read_columns, schema_of, texts
 # Lines summed at a time, and the sum of characters at which a text surges.
 WINDOW = 3
 SURGE = 40
+# How much more text in an article or main element weighs than text elsewhere.
+ARTICLE_WEIGHT = 4
+# Short lines of this kind close a page, not its text.
+LEGAL = re.compile(r"©|\(c\) *\d{4}|copyright|all rights reserved", re.I)
+LEGAL_CHARS = 120
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -141,31 +146,32 @@ def lines_of(page: str, spare: tuple[str, ...] = ("main",)) -> list[tuple[str, i
 
 
 def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
-    """The main text's lines, joined by line feeds. If no text surges, it begins with the longest block.
+    """The main text's lines, joined by line feeds.
 
-    Where a page marks an article or main element, only its lines count, however short.
+    It runs from the first line at which the window's sum surges to the last one before the
+    sums dive for good; without a surge it begins with the longest block. An article or main
+    element weighs its text up. Where that outweighs the rest of the page, the rest has no
+    length, and each line within has, so that the text surges and dives with the element.
     Furniture inside the main text is left out and doesn't end it.
     """
-    lines = lines_of(page)
-    if not lines:  # an article may stand in what looks like furniture
-        lines = lines_of(page, ("main", "article"))
-    marked = any(main for *_, main in lines)
-    lines = [(text, size) for text, size, main in lines if main or not marked]
-    sizes = np.array([size for _, size in lines])
+    # An article may stand in what looks like furniture.
+    lines = lines_of(page) or lines_of(page, ("main", "article"))
+    inside = np.array([main for *_, main in lines], bool)
+    sizes = np.array([0 if LEGAL.search(text) and len(text) < LEGAL_CHARS else size for text, size, _ in lines])
+    if ARTICLE_WEIGHT * sizes[inside].sum() > sizes[~inside].sum():
+        lines = [line for line in lines if line[2]]
+        sizes = surge + sizes[inside]
     if not sizes.any():
         return ""
-    padded = np.r_[sizes, np.zeros(window - 1, int)]
-    sums = np.convolve(padded, np.ones(window, int), "valid")  # of each line and those after it
-    if marked:
-        return "\n".join(text for text, _ in lines)
+    sums = np.convolve(np.r_[sizes, np.zeros(window - 1, int)], np.ones(window, int), "valid")  # of a line and those after it
     starts = np.flatnonzero((sizes > 0) & (sums >= surge))
     start = int(starts[0] if len(starts) else np.argmax(sums))
     while not len(starts) and start and sizes[start - 1]:
         start -= 1
     start += int(np.argmax(sizes[start:] > 0))
     # Links between two parts of the text belong to it, however many.
-    last = np.flatnonzero(sizes)[-1]
-    return "\n".join(text for text, _ in lines[start : last + 1])
+    last = np.flatnonzero(sums)[-1]
+    return "\n".join(text for text, *_ in lines[start : last + 1])
 
 
 def extract_text(pages: DataFrame, column: str = "html", keep: list[str] | None = None) -> DataFrame:

@@ -321,6 +321,24 @@ def test_main_text_keeps_linked_lines_within_it():
     assert html_text.main_text(f"<article>{body}</article>") == html_text.main_text(body) == "\n".join(lines)
 
 
+def test_numbers_without_a_check_digit_are_no_cards():
+    field = personal_data.train_field()
+    # Made-up numbers; only the first one's last digit is right.
+    texts = ["on 4111 1111 1111 1111 now", "on 4111111111111112 now", "a 4465758382889437 4465758382889437 b"]
+    assert [[k for *_, k in spans] for _, spans in personal_data.all_spans(field, texts)] == [["card"], [], []]
+
+
+def test_main_text_ends_before_closing_links_and_legal_lines():
+    first, second = "Some plain words of text here. " * 4 + "End.", "More of the story follows now. " * 3 + "End."
+    links = "<ul><li><a href=a>One</a><li><a href=b>Two</a><li><a href=c>Three</a></ul>"
+    page = f"{links}<div>{first}</div><div>{second}</div>{links}<div>© 2024 Example Ltd.</div>"
+    assert html_text.main_text(page) == f"{first}\n{second}"
+    # A one-line teaser in an article element doesn't outweigh the body.
+    page = f"<article>A teaser.</article>{links}<div><p>{first}<p>{second}</div>"
+    assert html_text.main_text(page).endswith(f"{first}\n{second}")
+    assert html_text.main_text(f"<div>{second}</div><main><p>{first}</main>") == first
+
+
 def test_main_text_of_short_pages_is_kept():
     assert html_text.main_text("<ul><li><a href=x>Home</a></ul><h1>Short</h1><p>A few words.") == "Short\nA few words."
 
