@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headway.sources.tables import scan_projected, table_path
 
 # Text handed to Python at once. A longer single text is still handed over whole.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 
 
 def read_columns(spark: SparkSession, base: str, table: str, *columns: str) -> DataFrame:

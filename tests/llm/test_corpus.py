@@ -324,7 +324,7 @@ def test_main_text_keeps_linked_lines_within_it():
 def test_numbers_without_a_check_digit_are_no_cards():
     field = personal_data.train_field()
     # Made-up numbers; only the first one's last digit is right.
-    texts = ["on 4111 1111 1111 1111 now", "on 4111111111111112 now", "a 4465758382889437 4465758382889437 b"]
+    texts = ["on 4111 1111 1111 1111 now", "on 4111111111111112 now", 'token = "f33e61083db5dbdf4bd2369d2f80176e57f7fda2" is']
     assert [[k for *_, k in spans] for _, spans in personal_data.all_spans(field, texts)] == [["card"], [], []]
 
 
