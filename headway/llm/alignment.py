@@ -24,7 +24,7 @@ from headway.llm.batches import read_columns, schema_of, slices, texts, tokenize
 from headway.session import fresh_folder
 
 # Words that a worker keeps between slices of texts, and text handed to it at once.
-CACHE_WORDS = 150_000
+CACHE_WORDS = 500_000
 SLICE_TEXT = 2 << 20
 # Words that are joined for one call of a tokenizer.
 JOINED_WORDS = 1000
@@ -131,7 +131,7 @@ class Aligner:
             self.clear()
         words = [words_of(t) if t else [] for t in many]
         flat = [w for ws in words for w in ws]
-        new = list(dict.fromkeys(w for w in flat if w not in self.at))
+        new = list(set(flat).difference(self.at))
         # A text's last word may end in white space, which would merge with the next word's space.
         inner = [w for w in new if not w[-1].isspace()]
         for k in range(0, len(inner), JOINED_WORDS):
