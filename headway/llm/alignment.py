@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from headway.llm.batches import read_columns, schema_of, slices, texts, tokenizer_file
 from headway.session import fresh_folder
 
-# Words that a worker keeps between slices of texts, and text handed to it at once.
-CACHE_WORDS = 150_000
+# Words that a worker keeps between slices of texts and between tasks, and text handed to it at once.
+CACHE_WORDS = 250000
 SLICE_TEXT = 2 << 20
 # Words that are joined for one call of a tokenizer.
 JOINED_WORDS = 1000
@@ -124,11 +124,25 @@ class Aligner:
         self.links: list[np.ndarray] = []  # of each batch of words, by word
         self.sizes: list[np.ndarray] = []  # links of each word
         self.totals: list[np.ndarray] = []  # one row for each word; n_a is -1 where bytes differ
+        self.uses = np.empty(0, np.int64)  # of each word; older uses count less
+
+    def _forget(self) -> None:
+        """Keep the words used most, at most half as many as the cache holds."""
+        totals, links, starts = self.tables()
+        keep = np.sort(np.argsort(-self.uses, kind="stable")[: CACHE_WORDS // 2])
+        words = list(self.at)  # in turn of their places
+        self.at = {words[k]: place for place, k in enumerate(keep.tolist())}
+        if self.counts:
+            self.groups = [self.groups[k] for k in keep.tolist()]
+        self.links = [_links_of(keep, links, starts)[0]]
+        self.sizes = [np.diff(starts)[keep]]
+        self.totals = [totals[keep]]
+        self.uses = self.uses[keep] // 2
 
     def look_up(self, many: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's place in the cache over all texts, the words of each text, and whether its bytes are kept."""
         if len(self.at) > CACHE_WORDS:
-            self.clear()
+            self._forget()
         words = [words_of(t) if t else [] for t in many]
         flat = [w for ws in words for w in ws]
         new = list(set(flat).difference(self.at))
@@ -141,6 +155,7 @@ class Aligner:
                 if w[-1].isspace():
                     self._add([w])
         places = np.fromiter(map(self.at.__getitem__, flat), np.int64, len(flat))
+        self.uses = np.r_[self.uses, np.zeros(len(new), np.int64)] + np.bincount(places, minlength=len(self.at))
         sizes = np.array([len(w) for w in words])
         return places, sizes, _sums((self.tables()[0][places, 0] < 0).astype(np.int64), sizes) == 0
 
@@ -243,7 +258,7 @@ def link_counts(docs: DataFrame, path_a: str, path_b: str, text: str = "text") -
     width = len(_vocabularies(path_a, path_b).bytes_b)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(_vocabularies(path_a, path_b))
+        aligner = _aligner(path_a, path_b)
         for batch in batches:
             for part in slices(batch, text, SLICE_TEXT):
                 words, sizes, valid = aligner.look_up(texts(part, text))
@@ -281,6 +296,17 @@ def _vocabularies(path_a: str, path_b: str) -> Vocabularies:
     return _loaded[path_a, path_b]
 
 
+_kept: list[Aligner] = []
+
+
+def _aligner(path_a: str, path_b: str, counts: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None) -> Aligner:
+    """This worker's aligner; the words it keeps outlast a task."""
+    vocabularies = _vocabularies(path_a, path_b)
+    if not _kept or _kept[0].v is not vocabularies or _kept[0].counts is not counts:
+        _kept[:] = [Aligner(vocabularies, counts)]
+    return _kept[0]
+
+
 def align_tokens(
     docs: DataFrame, path_a: str, path_b: str, text: str = "text", frequent: int = FREQUENT_PAIRS
 ) -> DataFrame:
@@ -312,7 +338,7 @@ def align_tokens(
     schema = schema_of(docs.select(*names), *(f"{t} long" for t in TOTALS), "groups string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(_vocabularies(path_a, path_b), held.value)
+        aligner = _aligner(path_a, path_b, held.value)
         for batch in batches:
             for part in slices(batch, text, SLICE_TEXT):
                 words, sizes, valid = aligner.look_up(texts(part, text))
@@ -339,7 +365,7 @@ def _rare_links(docs: DataFrame, held: Broadcast, path_a: str, path_b: str, text
     """How many times each distinct text holds each link that ``held`` lacks: _key, link, times."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(_vocabularies(path_a, path_b), held.value)
+        aligner = _aligner(path_a, path_b, held.value)
         for batch in batches:
             for part in slices(batch, text, SLICE_TEXT):
                 words, sizes, valid = aligner.look_up(texts(part, text))

@@ -111,3 +111,24 @@ def test_whole_table(spark, data_root, files):
     found = alignment.document_alignment(spark, base)
     assert found.columns == ["doc_id", *alignment.TOTALS, "groups_sha256"]
     assert found.count() == spark.read.parquet(f"{base}/documents.parquet").count()
+
+
+def test_a_full_cache_keeps_frequent_words_and_aligns_others_again(files, monkeypatch):
+    rng = random.Random(5)
+    slices = [[" ".join(f"{rng.choice('abc')}{rng.randrange(40)} often" for _ in range(30))] for _ in range(12)]
+    vocabularies = alignment.Vocabularies(*files)
+    counts = (np.array([7]), np.array([1]), np.array([True]))
+
+    def aligned(words):
+        monkeypatch.setattr(alignment, "CACHE_WORDS", words)
+        aligner, found = alignment.Aligner(vocabularies, counts), []
+        for many in slices:
+            places, _, _ = aligner.look_up(many)
+            totals, links, starts = aligner.tables()
+            own = alignment._links_of(places, links, starts)
+            found.append((totals[places].tolist(), own[0].tolist(), [aligner.groups[k] for k in places]))
+        return found, aligner
+
+    found, small = aligned(20)
+    assert found == aligned(10_000)[0]
+    assert "often" in small.at and len(small.at) < 60
