@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from headway.functions.calendar import service_calendar
 from headway.operators import arrivals as A
 from headway.operators import movements as M
+from headway.operators import network as N
 from headway.operators import service as S
 from headway.operators import summary as U
 from headway.operators.quality import latest_call_per_stop
 from headway.operators.rollups import feed_hour_rollup, feed_stop_rollup
 from headway.plans.arrivals import _plan
-from headway.sources.tables import DEFAULT_WEEK, FULL_SPAN, TransitTables
+from headway.sources.tables import DEFAULT_WEEK, FULL_SPAN, TransitTables, as_period
 
 WEEK_BEFORE = ("2024-04-08", "2024-04-14")
 
@@ -86,3 +87,16 @@ def unusual_service_days(spark: SparkSession, base: str, period=None) -> DataFra
     """Days with far more or fewer arrivals than usual, such as cuts or broken snapshots."""
     p = _plan(spark, base, period, default=FULL_SPAN)
     return U.unusual_service_days(A.daily_operator_totals(p.rollup, p.names), service_calendar(spark, p.period))
+
+
+def stop_history(spark: SparkSession, base: str, period=None) -> DataFrame:
+    """Renamed, moved and removed stops over the period's snapshots."""
+    t, p = TransitTables(spark, base), as_period(period, FULL_SPAN)
+    return N.stop_history(t.stops().where(p.contains()), t.trips(p))
+
+
+def segment_speeds(spark: SparkSession, base: str, period=None) -> DataFrame:
+    """Slow corridors and timetable errors: scheduled speeds between successive stops."""
+    p = _plan(spark, base, period)
+    calls = S.fill_untimed_arrivals(latest_call_per_stop(p.stop_times))
+    return N.segment_speeds(calls, p.names, p.tables.stops().where(p.period.contains()))
