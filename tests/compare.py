@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["stop_times", "stop_time_revisions", "trips", "organizations", "districts", "pattern_labels"]
+TABLES = ["stop_times", "stop_time_revisions", "trips", "organizations", "districts", "pattern_labels", "stops"]
 
 
 def duck(base: Path | str) -> duckdb.DuckDBPyConnection:
