@@ -23,6 +23,24 @@ TIME_PATTERN = r"^[0-9]+:[0-5][0-9]:[0-5][0-9]\z"
 CHECKS = ["time_format", "hour_mismatch", "hour_range", "departure_before_arrival", "null_feed", "null_sequence"]
 
 
+# Stop-time rows that one task holds at once (about 150 MB per million), and the most it should.
+TASK_ROWS, MOST_TASK_ROWS = 1_000_000, 3_000_000
+# Up to so many tasks Spark shuffles rows straight to disk; for more, it collects them in memory first.
+STREAMED_TASKS = 200
+
+
+def dealt_by(stop_times: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows dealt out by ``keys``, to more tasks the more rows there are.
+
+    Whatever sorts or groups the rows by these keys then holds a task's share of them. Spark
+    would start on it before the shuffle, where a task holds a whole piece of a file, though
+    stop times have few repeats to gain from that. Counting a whole table reads no column.
+    """
+    rows = stop_times.count()
+    tasks = max(min(rows // TASK_ROWS, STREAMED_TASKS), rows // MOST_TASK_ROWS) + 1
+    return stop_times.repartition(max(tasks, stop_times.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def _count_if(cond: Column, weight: Column | None = None) -> Column:
     w = weight if weight is not None else F.lit(1)
     return F.coalesce(F.sum(F.when(cond, w).otherwise(F.lit(0))), F.lit(0)).cast("bigint")
@@ -32,10 +50,10 @@ def stop_times_quality(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """Per feed-day: rows, repeats, NULL sequences and hours, after-midnight hours,
     whether trips names the feed that day, and whether it was extracted late.
 
-    Repeats are counted exactly: rows are first grouped by all nine columns (a map-side
-    partial aggregate collapses repeats inside each task), then per feed-day.
+    Repeats are counted exactly: rows are first grouped by all nine columns, then per
+    feed-day.
     """
-    rows = stop_times.groupBy(*STOP_TIME_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
+    rows = dealt_by(stop_times.select(*STOP_TIME_COLUMNS), STOP_TIME_COLUMNS).groupBy(*STOP_TIME_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
     c = F.col("c")
     per_day = rows.groupBy(*FEED_DAY).agg(
         F.sum(c).cast("bigint").alias("n_rows"),
@@ -171,7 +189,7 @@ def check_summary(quarantined: DataFrame) -> DataFrame:
 
 def dedup_stop_times(stop_times: DataFrame) -> DataFrame:
     """Each distinct stop-time row once (NULLs equal NULLs, strings compared exactly)."""
-    return stop_times.select(*STOP_TIME_COLUMNS).distinct()
+    return dealt_by(stop_times.select(*STOP_TIME_COLUMNS), STOP_TIME_COLUMNS).distinct()
 
 
 CALL_KEY = ["service_date", "feed_key", "trip_id", "stop_sequence"]
