@@ -192,19 +192,21 @@ def dedup_stop_times(stop_times: DataFrame) -> DataFrame:
     return dealt_by(stop_times.select(*STOP_TIME_COLUMNS), STOP_TIME_COLUMNS).distinct()
 
 
-CALL_KEY = ["service_date", "feed_key", "trip_id", "stop_sequence"]
+TRIP_KEY = ["service_date", "feed_key", "trip_id"]
+CALL_KEY = [*TRIP_KEY, "stop_sequence"]
 
 
 def latest_call_per_stop(stop_times: DataFrame) -> DataFrame:
     """One row per scheduled call, the most recently extracted first.
 
     Order: extracted_at descending, then arrival_time, departure_time, stop_id and
-    arrival_hour ascending, NULLs last. Calls are almost unique, so a partial aggregate
-    would save nothing: plain rows are shuffled once by call and ranked.
+    arrival_hour ascending, NULLs last. Plain rows are shuffled once, by trip, and ranked;
+    work on whole trips can follow without another shuffle.
     """
     ties = [F.col(c).asc_nulls_last() for c in ("arrival_time", "departure_time", "stop_id", "arrival_hour")]
     latest_first = Window.partitionBy(*CALL_KEY).orderBy(F.col("extracted_at").desc_nulls_last(), *ties)
-    ranked = stop_times.select(*STOP_TIME_COLUMNS, F.row_number().over(latest_first).alias("_rank"))
+    rows = dealt_by(stop_times.select(*STOP_TIME_COLUMNS), TRIP_KEY)
+    ranked = rows.select(*STOP_TIME_COLUMNS, F.row_number().over(latest_first).alias("_rank"))
     return ranked.where("_rank = 1").drop("_rank")
 
 

@@ -62,7 +62,7 @@ def test_whole_row_repeats_go(stop_times):
     assert Q.dedup_stop_times(stop_times).count() == 5
 
 
-@pytest.mark.parametrize("job", [Q.dedup_stop_times])
+@pytest.mark.parametrize("job", [Q.dedup_stop_times, Q.latest_call_per_stop])
 def test_more_stop_times_go_to_more_tasks(spark, monkeypatch, job):
     monkeypatch.setattr(Q, "TASK_ROWS", 4)
     calls = [(MON, "f1", f"t{k}", "s", 1, None, None, 7, dt.datetime(2024, 4, 15)) for k in range(400)]
