@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from headway.operators import quality as Q
 from headway.operators import service as S
 from headway.operators.quality import latest_call_per_stop
 from headway.operators.rollups import feed_hour_rollup, feed_stop_rollup, trip_hour_rollup
@@ -94,3 +95,11 @@ def test_untimed_calls_between_timed_ones(week):
         ("t2", "s1"): (27000, 7, False),
         ("t3", "s1"): (29400, 8, False),
     }
+
+
+def test_more_trips_are_filled_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(Q, "TASK_ROWS", 6)
+    calls = [(FRI, "fa", f"t{k}", "s", n, at, at, None, AT) for k in range(200) for n, at in enumerate(("07:00:00", None, "07:10:00"))]
+    filled = S.fill_untimed_arrivals(latest_call_per_stop(spark.createDataFrame(calls, STOP_TIMES)))
+    assert filled.rdd.getNumPartitions() == 101
+    assert sorted(r.arrival_second for r in filled.collect()) == [25200] * 200 + [25500] * 200 + [25800] * 200
