@@ -274,6 +274,16 @@ def test_passages_are_found_behind_many_edited_variants(spark, monkeypatch, bloc
     assert exact >= set(copies)
 
 
+def test_common_phrases_alone_bring_no_texts_together(monkeypatch):
+    rng = random.Random(6)
+    one, other, shared = sentence(rng, 24), sentence(rng, 24), sentence(rng, 60)
+    rows = [(k, [10], f"{one} {sentence(rng, 40)} {other}".encode()) for k in range(30)]
+    rows += [(k, [20, 30], f"{shared} {sentence(rng, 40)}".encode()) for k in (31, 30)]
+    compared, compare = [], passages.common_passages
+    monkeypatch.setattr(passages, "common_passages", lambda *a: compared.append(a) or compare(*a))
+    assert passages.first_partners(rows, 46) == [(31, 30)] and len(compared) == 1
+
+
 def test_passages_are_found_in_texts_that_repeat_them():
     rng = random.Random(5)
     line, phrase = sentence(rng, 60), sentence(rng, 8)
