@@ -37,7 +37,7 @@ def dealt_by(stop_times: DataFrame, keys: list[str]) -> DataFrame:
     stop times have few repeats to gain from that. Counting a whole table reads no column.
     """
     rows = stop_times.count()
-    tasks = max(min(rows // TASK_ROWS, STREAMED_TASKS), rows // MOST_TASK_ROWS) + 1
+    tasks = max(min(rows // TASK_ROWS + 1, STREAMED_TASKS), rows // MOST_TASK_ROWS + 1)
     return stop_times.repartition(max(tasks, stop_times.sparkSession.sparkContext.defaultParallelism), *keys)
 
 

@@ -67,7 +67,7 @@ def test_more_stop_times_go_to_more_tasks(spark, monkeypatch, job):
     monkeypatch.setattr(Q, "TASK_ROWS", 4)
     calls = [(MON, "f1", f"t{k}", "s", 1, None, None, 7, dt.datetime(2024, 4, 15)) for k in range(400)]
     once = job(spark.createDataFrame(calls * 2, STOP_TIMES))
-    assert once.rdd.getNumPartitions() == 201 and found(once) == set(calls)
+    assert once.rdd.getNumPartitions() == 200 and found(once) == set(calls)
 
 
 def test_missing_service_days(spark, stop_times, trips):
