@@ -23,7 +23,7 @@ from headway.llm import (
     personal_data,
     token_counts,
 )
-from headway.llm.words import normalised, shingles, words_of
+from headway.llm.words import normalised, shingles, word_places, word_spans, words_of
 
 DOCS = "doc_id long, text string, lang string, n_words int, found string, spans string"
 
@@ -284,6 +284,21 @@ def test_common_phrases_alone_bring_no_texts_together(monkeypatch):
     assert passages.first_partners(rows, 46) == [(31, 30)] and len(compared) == 1
 
 
+def test_texts_are_compared_only_for_passages_around_open_places(monkeypatch):
+    rng = random.Random(7)
+    shared = sentence(rng, 60)
+    texts = [f"{sentence(rng, 60)} {shared}".encode() for _ in range(2)]
+    compared, compare = [], passages.common_passages
+    monkeypatch.setattr(passages, "common_passages", lambda *a: compared.append(a) or compare(*a))
+    assert passages.first_partners([(k, [10], text) for k, text in enumerate(texts)], 46) == [] and not compared
+    assert passages.first_partners([(k, [10, 80], text) for k, text in enumerate(texts)], 46) == [(1, 0)]
+
+
+def test_places_of_words_are_code_points():
+    for text in ("", "..", "a", " Ab, \u00e7\u2014d 1\n", "\U0001f600 x\u00e9"):
+        assert list(zip(*(k.tolist() for k in word_places(text)))) == word_spans(text)
+
+
 def test_passages_are_found_in_texts_that_repeat_them():
     rng = random.Random(5)
     line, phrase = sentence(rng, 60), sentence(rng, 8)
